@@ -37,13 +37,11 @@ def parse_statement_date(cell, kind=None) -> Column:
     """
     cell = F.coalesce(_col(cell), F.lit(""))
     t = strip_ws(cell)
-    day = F.regexp_extract(t, _DAY_MONTH_YEAR, 1)
-    mon = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                           F.lower(F.regexp_extract(t, _DAY_MONTH_YEAR, 2)))
-    year = F.regexp_extract(t, _DAY_MONTH_YEAR, 3)
-    iso = F.concat_ws("-", year, F.lpad(mon.cast("string"), 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.when(t.rlike(_DAY_MONTH_YEAR) & (mon > 0) & is_iso_date(iso), iso)
-    out = F.coalesce(parsed, cell)
+    parts = F.split(t, _WS)
+    mon = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(parts[1]))
+    iso = F.concat_ws("-", parts[2], F.lpad(mon.cast("string"), 2, "0"), F.lpad(parts[0], 2, "0"))
+    real = (parts[2] != "0000") & F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
+    out = F.when(t.rlike(_DAY_MONTH_YEAR) & (mon > 0) & real, iso).otherwise(cell)
     if kind is not None:
         out = F.when(F.coalesce(_col(kind), F.lit("text")) == "date",
                      F.substring(cell, 1, 10)).otherwise(out)

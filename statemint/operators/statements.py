@@ -69,16 +69,23 @@ def find_header_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
 
     Returns ``path, header_row, header_cells, found``.  A path without such
     a row gets row 1, the trimmed cells of its row 1 and ``found`` false.
+
+    Only candidate rows and first rows (a few per file) reach the
+    aggregation that carries cell arrays; the list of all paths is a
+    separate hash aggregation over the ``path`` column alone.
     """
     trimmed = F.transform("cells", lambda c: strip_ws(c))
     labels = F.array(*[F.lit(k) for k in layout.keywords])
     candidate = F.size(F.array_intersect(trimmed, labels)) >= layout.min_matches
-    per_path = grid.groupBy("path").agg(
-        F.min(F.when(candidate, F.struct(F.col("row_no").alias("row_no"), trimmed.alias("cells")))).alias("hit"),
-        F.max(F.when(F.col("row_no") == 1, trimmed)).alias("first_cells"),
+    few = (grid.select("path", "row_no", trimmed.alias("cells"), candidate.alias("candidate"))
+           .where(F.col("candidate") | (F.col("row_no") == 1)))
+    per_path = few.groupBy("path").agg(
+        F.min(F.when(F.col("candidate"), F.struct("row_no", "cells"))).alias("hit"),
+        F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("first_cells"),
     )
+    paths = grid.select("path").distinct()
     found = F.col("hit").isNotNull()
-    return per_path.select(
+    return paths.join(per_path, "path", "left").select(
         "path",
         F.coalesce(F.col("hit.row_no"), F.lit(1)).alias("header_row"),
         F.when(found, F.col("hit.cells")).otherwise(F.col("first_cells")).alias("header_cells"),

@@ -35,11 +35,15 @@ def date_ranges(t: Tables, override=None) -> DataFrame:
     return reconcile.statement_date_range(canonical(t), resolved_accounts(t, override))
 
 
-def windowed_ledger_keys(t: Tables, override=None) -> DataFrame:
-    """Ledger keys limited to the statements' accounts and dates."""
-    return reconcile.ledger_keys(t.ledger_transactions, date_ranges(t, override))
+def ledger_keys(t: Tables) -> DataFrame:
+    """Distinct dedup keys of the whole ledger.
+
+    Limiting them to the statements' date ranges (``ledger_keys(ranges=)``)
+    would need the statements parsed twice in one plan; that pays only
+    when the ranges are already materialized, as in the import job.
+    """
+    return reconcile.ledger_keys(t.ledger_transactions)
 
 
 def reconciled(t: Tables, override=None) -> DataFrame:
-    return reconcile.reconcile_statement_rows(canonical(t), resolved_accounts(t, override),
-                                              windowed_ledger_keys(t, override))
+    return reconcile.reconcile_statement_rows(canonical(t), resolved_accounts(t, override), ledger_keys(t))
