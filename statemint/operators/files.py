@@ -32,19 +32,22 @@ def pending_files(scanned: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("path", "output_name")
 
 
-def conversion_status(scanned: DataFrame, manifest: DataFrame, grid: DataFrame) -> DataFrame:
+def conversion_status(scanned: DataFrame, manifest: DataFrame, grid: DataFrame,
+                      first_by: tuple[str, ...] = ("path",)) -> DataFrame:
     """One status per scanned statement: 'skipped' when its output name is
-    in the manifest or a smaller pending path has the same output name,
-    else 'failed' when it has no grid rows, else 'converted'.
+    in the manifest or an earlier pending statement (smallest ``first_by``,
+    by default the path) has the same output name, else 'failed' when it
+    has no grid rows, else 'converted'.
 
     Returns ``path, output_name, status``.  The per-name ranking is a
     window over ``output_name``; the readable check is a semi join with the
     distinct grid paths (partial aggregation keeps that shuffle small).
     """
-    named = scanned.select("path", output_name("path").alias("output_name"))
+    order = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(first_by)], F.col("path").alias("p"))
+    named = scanned.select("path", output_name("path").alias("output_name"), order.alias("_order"))
     done = manifest.select("output_name").distinct().withColumn("in_manifest", F.lit(True))
     readable = grid.select("path").distinct().withColumn("readable", F.lit(True))
-    first = F.min("path").over(Window.partitionBy("output_name"))
+    first = F.min("_order").over(Window.partitionBy("output_name")).getField("p")
     pending = named.join(done, "output_name", "left").where(F.col("in_manifest").isNull())
     ranked = pending.withColumn("first_path", first)
     status = (ranked.join(readable, "path", "left")

@@ -42,7 +42,7 @@ class ImportResult:
 
 
 def statement_sources(spark: SparkSession, folder: str, store: Store, run_id: str,
-                      listed: DataFrame | None = None) -> DataFrame:
+                      listed: DataFrame | None = None, first_by: tuple[str, ...] = ("path",)) -> DataFrame:
     """``path, source_row, date, amount, name`` of every listed statement.
 
     A statement whose output name the manifest already holds supplies its
@@ -53,7 +53,7 @@ def statement_sources(spark: SparkSession, folder: str, store: Store, run_id: st
     before = store.stage(run_id, "manifest_before",
                          store.manifest(t.conversion_manifest).select("output_name").distinct())
     from_csv = listed.select("path", output_name("path").alias("output_name")).join(before, "output_name", "left_semi")
-    conversion = run_conversion(spark, folder, store, run_id, statements=listed)
+    conversion = run_conversion(spark, folder, store, run_id, statements=listed, first_by=first_by)
     csv_rows = cv.normalize_for_import(cv.read_converted_csv(store.converted_rows(t.converted_rows)))
     old = from_csv.join(csv_rows, "output_name").select(
         "path", F.col("line_no").alias("source_row"), "date", "amount", "name")
