@@ -10,7 +10,10 @@ from statemint.functions.text import _col, strip_ws
 MONEY = "decimal(18,2)"
 # Wide enough for every BIGINT cent value with 18 fractional digits to spare.
 _WIDE = "decimal(38,18)"
-_ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def try_cast(c, data_type: str) -> Column:
@@ -36,7 +39,7 @@ def parse_amount_cell(cell, kind=None) -> Column:
     )
     value = text if kind is None else F.when(
         F.coalesce(_col(kind), F.lit("text")) == "number", number).otherwise(text)
-    return F.when(cell == "", _ZERO).otherwise(F.coalesce(value, _ZERO))
+    return F.when(cell == "", _zero()).otherwise(F.coalesce(value, _zero()))
 
 
 def decimal_text(c) -> Column:

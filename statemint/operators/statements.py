@@ -152,6 +152,12 @@ def parse_dates(records: DataFrame) -> DataFrame:
 
 def canonical_columns(records: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep=()) -> DataFrame:
     """Records in the eight-column transaction schema with lineage."""
+    for c in ("date_kind", "credit_kind", "debit_kind"):
+        if c not in records.columns:
+            records = records.withColumn(c, F.lit("text"))
+    for c in ("name_cell", "credit_cell", "debit_cell"):
+        if c not in records.columns:
+            records = records.withColumn(c, F.lit(""))
     credit = parse_amount_cell("credit_cell", "credit_kind")
     debit = parse_amount_cell("debit_cell", "debit_kind")
     df = records.select(

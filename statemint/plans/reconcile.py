@@ -8,6 +8,7 @@ from statemint.operators import reconcile as rc
 from statemint.plans.common import canonical, date_ranges, open_tables, reconciled, statement_keyed
 from statemint.plans.common import ledger_keys as ledger_keys_of
 from statemint.sources.pages import read_ledger_transactions
+from statemint.plans.sql_text import CANONICAL_CTE, KEYED_CTE, classify, iso_date, ledger_cents, name_key, strip
 
 
 def filter_importable(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +91,88 @@ def missing_by_category(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     return rc.missing_by_category(rc.new_transactions(statement_keyed(t), ledger_keys_of(t)))
 
+
+
+# -- Reference statements (DuckDB) -----------------------------------------
+
+KEYED_COLUMNS_SQL = "path, row_no, account_id, date, amount, name, cents, name_key"
+
+IMPORTABLE_SQL = "WITH " + CANONICAL_CTE + f""" SELECT path, row_no, {strip('date')} AS date, amount, name
+FROM canon WHERE {strip('date')} <> '' AND amount <> 0"""
+
+LEDGER_KEYS_SQL = "WITH " + KEYED_CTE + " SELECT account_id, date, cents, name_key FROM lk"
+
+NEW_ROWS_SQL = "WITH " + KEYED_CTE + f""" SELECT {KEYED_COLUMNS_SQL} FROM keyed
+ANTI JOIN lk USING (account_id, date, cents, name_key)"""
+
+DUPLICATE_ROWS_SQL = "WITH " + KEYED_CTE + f""" SELECT {KEYED_COLUMNS_SQL} FROM keyed
+SEMI JOIN lk USING (account_id, date, cents, name_key)"""
+
+FIRST_PATH_ROWS_SQL = "WITH " + KEYED_CTE + f""" SELECT {KEYED_COLUMNS_SQL} FROM (
+  SELECT *, min(path) OVER (PARTITION BY account_id, date, cents, name_key) AS fp FROM keyed) WHERE path = fp"""
+
+_STATUS_CTE = KEYED_CTE + f""",
+allrows AS (SELECT c.path, c.row_no, r.account_id, {strip('c.date')} AS date, c.amount, c.name,
+                   CAST(abs(c.amount) * 100 AS BIGINT) AS cents, {name_key('c.name')} AS name_key
+            FROM canon c JOIN res r ON r.path = c.path),
+firsts AS (SELECT account_id, date, cents, name_key, min(path) AS fp FROM keyed GROUP BY ALL),
+st AS (SELECT a.*, CASE WHEN a.account_id IS NULL THEN 'unresolved_account'
+                       WHEN a.date = '' OR a.amount = 0 THEN 'not_importable'
+                       WHEN l.account_id IS NOT NULL OR f.fp < a.path THEN 'duplicate' ELSE 'new' END AS status
+       FROM allrows a
+       LEFT JOIN lk l ON l.account_id = a.account_id AND l.date = a.date AND l.cents = a.cents
+                     AND l.name_key = a.name_key
+       LEFT JOIN firsts f ON f.account_id = a.account_id AND f.date = a.date AND f.cents = a.cents
+                     AND f.name_key = a.name_key)"""
+
+STATUSES_SQL = "WITH " + _STATUS_CTE + f" SELECT {KEYED_COLUMNS_SQL}, status FROM st"
+
+DEDUP_SUMMARY_SQL = "WITH " + _STATUS_CTE + """ SELECT account_id, count_if(amount <> 0) AS parsed,
+count_if(status = 'new') AS new, count_if(status = 'duplicate') AS duplicate FROM st
+WHERE account_id IS NOT NULL GROUP BY account_id"""
+
+PREVIEW_SQL = "WITH " + _STATUS_CTE + """,
+ranked AS (SELECT account_id, status AS section, date, amount, name,
+                  row_number() OVER (PARTITION BY account_id, status ORDER BY path, row_no) AS rank,
+                  greatest(count_if(status = 'new') OVER (PARTITION BY account_id) - 10, 0) AS more_new
+           FROM st WHERE status IN ('new', 'duplicate'))
+SELECT account_id, section, CAST(rank AS INTEGER) AS rank, date,
+       format('{:,}', CAST(round_even(amount, 0) AS BIGINT)) AS amount_text, name, CAST(more_new AS BIGINT) AS more_new
+FROM ranked WHERE (section = 'new' AND rank <= 10) OR (section = 'duplicate' AND rank <= 5)"""
+
+DATE_RANGE_SQL = "WITH " + KEYED_CTE + f""" SELECT r.account_id,
+  min(CASE WHEN {strip('c.date')} <> '' THEN {strip('c.date')} END) AS start_date,
+  max(CASE WHEN {strip('c.date')} <> '' THEN {strip('c.date')} END) AS end_date
+FROM canon c JOIN res r ON r.path = c.path WHERE r.account_id IS NOT NULL AND c.amount <> 0 GROUP BY r.account_id"""
+
+_RANGES_CTE = f""",
+ranges AS (SELECT r.account_id,
+  min(CASE WHEN {strip('c.date')} <> '' THEN {strip('c.date')} END) AS start_date,
+  max(CASE WHEN {strip('c.date')} <> '' THEN {strip('c.date')} END) AS end_date
+  FROM canon c JOIN res r ON r.path = c.path WHERE r.account_id IS NOT NULL AND c.amount <> 0
+  GROUP BY r.account_id),
+win AS (SELECT t.* FROM ledger_transactions t JOIN ranges b ON b.account_id = t.account_id
+        WHERE b.start_date IS NULL OR t.date BETWEEN b.start_date AND b.end_date)"""
+
+LEDGER_WINDOW_SQL = "WITH " + KEYED_CTE + _RANGES_CTE + " SELECT * FROM win"
+
+LEDGER_WITHOUT_STATEMENT_SQL = "WITH " + KEYED_CTE + _RANGES_CTE + f"""
+SELECT id, account_id, date, signed_amount_cents, name, {ledger_cents()} AS cents, {name_key('name')} AS name_key
+FROM win WHERE coalesce({strip('date')}, '') <> '' AND {ledger_cents()} <> 0
+  AND NOT EXISTS (SELECT 1 FROM keyed k WHERE k.account_id = win.account_id
+                  AND k.date = coalesce({strip('win.date')}, '') AND k.cents = {ledger_cents('win.signed_amount_cents', 'win.amount_cents')}
+                  AND k.name_key = {name_key('win.name')})"""
+
+OVERLAP_SQL = "WITH " + KEYED_CTE + """,
+f AS (SELECT *, min(path) OVER (PARTITION BY account_id, date, cents, name_key) AS fp FROM keyed)
+SELECT path, account_id, count(*) AS rows, count_if(fp < path) AS shadowed,
+       min(CASE WHEN fp < path THEN fp END) AS first_other FROM f GROUP BY path, account_id"""
+
+MISSING_BY_CATEGORY_SQL = "WITH " + KEYED_CTE + f""",
+n AS (SELECT * FROM keyed ANTI JOIN lk USING (account_id, date, cents, name_key))
+SELECT {classify('name_key')} AS category, count(*) AS new_rows, CAST(sum(amount * 100) AS BIGINT) AS net_cents
+FROM n GROUP BY 1"""
+
+CATEGORY_NET_BY_MONTH_SQL = "WITH " + KEYED_CTE + f""" SELECT account_id, substr(date, 1, 7) AS month,
+{classify('name_key')} AS category, count(*) AS n, CAST(sum(amount * 100) AS BIGINT) AS net_cents
+FROM keyed WHERE {iso_date('date')} GROUP BY ALL"""

@@ -8,6 +8,8 @@ from statemint.operators import accounts as acc
 from statemint.operators import files as fl
 from statemint.operators import statements as st
 from statemint.plans.common import listed_statements, open_tables
+from statemint.plans.sql_text import (BOUND_CTE, CANONICAL_CTE, HEADERS_CTE, LISTED_CTE,
+                                      OUTPUT_NAME)
 
 
 def scan_statement_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +94,46 @@ def account_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose names differ only in case."""
     t = open_tables(spark, folder)
     return acc.account_name_collisions(t.ledger_accounts, listed_statements(t))
+
+
+# -- Reference statements (DuckDB) -----------------------------------------
+
+SCANNED_FILES_SQL = "WITH " + LISTED_CTE + " SELECT path, length, modification_time FROM listed"
+
+OUTPUT_NAMES_SQL = f"SELECT path, {OUTPUT_NAME} AS output_name FROM statement_files"
+
+PENDING_FILES_SQL = "WITH " + LISTED_CTE + f""" SELECT path, {OUTPUT_NAME} AS output_name FROM listed
+WHERE {OUTPUT_NAME} NOT IN (SELECT output_name FROM conversion_manifest)"""
+
+STALE_CONVERSIONS_SQL = """
+SELECT m.output_name, m.path, m.converted_at, f.modification_time,
+       CASE WHEN f.path IS NULL THEN 'gone' ELSE 'modified' END AS reason
+FROM conversion_manifest m LEFT JOIN statement_files f ON f.path = m.path
+WHERE f.path IS NULL OR f.modification_time > m.converted_at"""
+
+HEADER_ROWS_SQL = "WITH " + HEADERS_CTE + " SELECT path, header_row, header_cells, found FROM hdr"
+
+BOUND_COLUMNS_SQL = "WITH " + BOUND_CTE + """ SELECT path, row_no, no_cell, date_cell, name_cell, credit_cell,
+debit_cell, balance_cell, date_kind, credit_kind, debit_kind FROM bound"""
+
+RECORD_ROWS_SQL = "WITH " + BOUND_CTE + """ SELECT path, row_no, no_cell, date_cell, name_cell, credit_cell,
+debit_cell, balance_cell, date_kind, credit_kind, debit_kind FROM bound
+WHERE (row_no - header_row - 1) % 2 = 0 AND date_cell <> ''"""
+
+CANONICAL_SQL = "WITH " + CANONICAL_CTE + """ SELECT path, row_no, date, amount, name, currency, category, tags,
+account, notes FROM canon"""
+
+PARSED_DATES_SQL = "WITH " + CANONICAL_CTE + " SELECT path, row_no, date FROM canon"
+
+RESOLVED_ACCOUNTS_SQL = "WITH " + LISTED_CTE + """ SELECT path, account_name, account_id,
+account_id IS NOT NULL AS resolved FROM res"""
+
+ACCOUNTS_SQL = "SELECT id, name, pos FROM ledger_accounts"
+
+ACCOUNT_COLLISIONS_SQL = "WITH " + LISTED_CTE + """,
+grp AS (SELECT id, name, pos, lower(name) AS lookup_key,
+               count(*) OVER (PARTITION BY lower(name)) AS n, min(pos) OVER (PARTITION BY lower(name)) AS mp
+        FROM ledger_accounts WHERE name IS NOT NULL),
+typed AS (SELECT lower(account_name) AS k, count(*) AS c FROM listed WHERE account_name IS NOT NULL GROUP BY 1)
+SELECT id, name, pos, lookup_key, pos = mp AS winner, coalesce(c, 0)::BIGINT AS statements
+FROM grp LEFT JOIN typed ON typed.k = grp.lookup_key WHERE n >= 2"""
