@@ -32,7 +32,7 @@ def parse_amount_cell(cell, kind=None) -> Column:
     """
     cell = F.coalesce(_col(cell), F.lit(""))
     number = try_cast(F.round(try_cast(strip_ws(cell), _WIDE), 2), MONEY)
-    digits = strip_ws(F.replace(F.regexp_replace(cell, r"[,.]", ""), F.lit("Rp"), F.lit("")))
+    digits = strip_ws(F.replace(F.translate(cell, ",.", ""), F.lit("Rp"), F.lit("")))
     text = F.when(
         digits.rlike(r"^[+-]?[0-9]+$"),
         try_cast(F.try_divide(try_cast(digits, "decimal(38,0)"), F.lit(100)), MONEY),

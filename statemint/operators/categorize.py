@@ -111,8 +111,13 @@ def rule_hit_counts(ledger: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 def top_unclassified_names(ledger: DataFrame, n: int = 20, rules=DEFAULT_RULES) -> DataFrame:
     """The most frequent non-empty name keys no rule covers, ranked by
     count, ties by name key in code-point order."""
-    k = classify_transactions(ledger, rules).where(F.col("category").isNull() & (F.col("name_key") != ""))
-    top = k.groupBy("name_key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "name_key").limit(n)
+    # Count per name key first and classify the (far fewer) groups.  The
+    # rules read the key as an aggregate result, so the optimizer cannot push
+    # the category filter below the aggregation and back onto every row.
+    keys = ledger.select(name_key("name").alias("_k"))
+    groups = keys.groupBy("_k").agg(F.count("*").alias("n"), F.max("_k").alias("name_key"))
+    top = (groups.where((F.col("name_key") != "") & classify("name_key", rules).isNull())
+           .orderBy(F.desc("n"), "name_key").limit(n))
     return top.select(F.row_number().over(Window.orderBy(F.desc("n"), "name_key")).cast("int").alias("rank"),
                       "name_key", "n")
 
