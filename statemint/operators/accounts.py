@@ -75,3 +75,17 @@ def account_name_collisions(accounts: DataFrame, statements: DataFrame) -> DataF
             .select("id", "name", "pos", "lookup_key",
                     (F.col("pos") == F.col("min_pos")).alias("winner"),
                     F.coalesce(F.col("statements"), F.lit(0)).cast("bigint").alias("statements")))
+
+
+def unresolved_statements(statements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Statements whose typed account name resolves to no account, with the
+    account a trimmed, case-insensitive comparison would pick (smallest
+    ``pos``), as a fix to suggest to the uploader."""
+    from statemint.functions.text import strip_ws
+    resolved = resolve_accounts(statements, accounts).where(~F.col("resolved"))
+    loose = (accounts.where(F.col("name").isNotNull())
+             .groupBy(F.lower(strip_ws("name")).alias("_k"))
+             .agg(F.min_by(F.struct("id", "name"), "pos").alias("_s")))
+    joined = resolved.join(loose, F.lower(strip_ws(resolved["account_name"])) == F.col("_k"), "left")
+    return joined.select("path", "account_name", F.col("_s.id").alias("suggested_account_id"),
+                         F.col("_s.name").alias("suggested_name"))

@@ -129,22 +129,34 @@ def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataF
     'unresolved_account', 'not_importable', 'duplicate' (key in the ledger
     or held by a smaller path of the account), else 'new'.
 
-    Rows that cannot carry a key take a separate, join-free branch, so the
-    null keys of unresolved or empty rows never pile up in one partition.
+    One pass: rows that cannot carry a key join on a key with a null
+    account (which matches nothing) and a per-row salt in place of the
+    name, so they spread over all partitions instead of piling up under one
+    null key, and each forms its own window group.
     """
     rows = canon.join(resolved.select("path", "account_id", "resolved"), "path")
     rows = with_statement_key(rows.withColumn("date", strip_ws("date")))
     eligible = F.col("resolved") & importable(F.col("date"), F.col("amount"))
-    cols = [*KEYED_COLUMNS]
-    keyed = rows.where(eligible).select(*cols)
-    flagged = (keyed.join(lkeys.select(*KEY).withColumn("in_ledger", F.lit(True)), KEY, "left")
-               .withColumn("_first", first_path()))
-    matched = flagged.select(*cols, F.when(F.col("in_ledger") | (F.col("path") != F.col("_first")), "duplicate")
-                             .otherwise("new").alias("status"))
-    others = rows.where(~eligible).select(
-        *[c if c != "account_id" else F.when(F.col("resolved"), F.col("account_id")).alias("account_id") for c in cols],
-        F.when(~F.col("resolved"), "unresolved_account").otherwise("not_importable").alias("status"))
-    return matched.unionByName(others)
+    salt = F.concat(F.lit("\u0000"), F.col("path"), F.lit("#"), F.col("row_no").cast("string"))
+    probe = rows.select(
+        "path", "row_no", "resolved", "amount", "name",
+        F.when(F.col("resolved"), F.col("account_id")).alias("shown_account"),
+        eligible.alias("eligible"),
+        F.when(eligible, F.col("account_id")).alias("account_id"),
+        "date", "cents",
+        F.when(eligible, F.col("name_key")).otherwise(salt).alias("_join_name"),
+        F.col("name_key").alias("shown_name_key"))
+    keys = lkeys.select("account_id", "date", "cents", F.col("name_key").alias("_join_name"),
+                        F.lit(True).alias("in_ledger"))
+    join_cols = ["account_id", "date", "cents", "_join_name"]
+    flagged = probe.join(keys, join_cols, "left").withColumn(
+        "_first", F.min("path").over(Window.partitionBy(*join_cols)))
+    status = (F.when(~F.col("resolved"), "unresolved_account")
+              .when(~F.col("eligible"), "not_importable")
+              .when(F.col("in_ledger") | (F.col("path") != F.col("_first")), "duplicate")
+              .otherwise("new"))
+    return flagged.select("path", "row_no", F.col("shown_account").alias("account_id"), "date", "amount", "name",
+                          "cents", F.col("shown_name_key").alias("name_key"), status.alias("status"))
 
 
 def dedup_summary(reconciled: DataFrame) -> DataFrame:

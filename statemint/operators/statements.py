@@ -14,6 +14,7 @@ splits.  Everything after the join is row-local.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Optional
 
@@ -174,9 +175,29 @@ def canonical_columns(records: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep=
     return layout.transform(df) if layout.transform is not None else df
 
 
+def observed(df: DataFrame, label: str) -> DataFrame:
+    """Count the rows passing this point as an observed metric.
+
+    Besides the count, the observation point keeps Catalyst from pushing
+    later filters below it and inlining the parsing expressions above into
+    each predicate, so every record is parsed exactly once.
+    """
+    return df.observe(f"{label}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
 def canonical_transactions(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep=()) -> DataFrame:
     """Every statement record of the grid as a canonical transaction."""
-    return canonical_columns(statement_records(grid, layout), layout, keep)
+    return observed(canonical_columns(statement_records(grid, layout), layout, keep), "canonical")
+
+
+def conform_columns(df: DataFrame, mapping: dict[str, str], target=CANONICAL_COLUMNS) -> DataFrame:
+    """Rename source columns by ``mapping``, order them as ``target``, fill
+    missing targets with '' and drop everything else.  Values are not
+    parsed; lineage columns ``path`` and ``row_no`` are kept when present."""
+    renamed = df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+    lineage = [c for c in ("path", "row_no") if c in renamed.columns and c not in target]
+    cols = [F.col(c) if c in renamed.columns else F.lit("").alias(c) for c in target]
+    return renamed.select(*lineage, *cols)
 
 
 def unimportable_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -137,3 +137,10 @@ grp AS (SELECT id, name, pos, lower(name) AS lookup_key,
 typed AS (SELECT lower(account_name) AS k, count(*) AS c FROM listed WHERE account_name IS NOT NULL GROUP BY 1)
 SELECT id, name, pos, lookup_key, pos = mp AS winner, coalesce(c, 0)::BIGINT AS statements
 FROM grp LEFT JOIN typed ON typed.k = grp.lookup_key WHERE n >= 2"""
+
+
+def unresolved_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed statements whose account name resolves to no ledger account,
+    with a suggested account."""
+    t = open_tables(spark, folder)
+    return acc.unresolved_statements(listed_statements(t), t.ledger_accounts)

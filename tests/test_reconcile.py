@@ -67,3 +67,13 @@ def test_statuses_cover_every_row(spark):
            rc.reconcile_statement_rows(canon, resolved, rc.ledger_keys(lg)).collect()}
     assert got == {("/a", 1): "new", ("/a", 2): "not_importable", ("/a", 3): "not_importable",
                    ("/b", 1): "duplicate", ("/u", 1): "unresolved_account"}
+
+
+def test_unresolved_statements_suggest_trimmed_match(spark):
+    from statemint.operators.accounts import unresolved_statements
+    accounts = spark.createDataFrame([("a1", "Payroll 003", 0), ("a2", "payroll 003", 1), ("a3", None, 2)],
+                                     "id string, name string, pos int")
+    statements = spark.createDataFrame([("/x", "Payroll 003 "), ("/y", "PAYROLL 003"), ("/z", None)],
+                                       "path string, account_name string")
+    got = {r.path: r.suggested_account_id for r in unresolved_statements(statements, accounts).collect()}
+    assert got == {"/x": "a1", "/z": None}
