@@ -87,7 +87,9 @@ def resolve_accounts(spark: SparkSession, folder: str, override: str | None = No
     """Ledger account of every listed statement; unresolved ones are
     reported with the available account names."""
     t = open_tables(spark, folder)
-    return acc.resolve_accounts(listed_statements(t), t.ledger_accounts, override)
+    resolved = acc.resolve_accounts(listed_statements(t), t.ledger_accounts, override)
+    acc.unresolved_report(resolved, t.ledger_accounts)
+    return resolved
 
 
 def account_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +146,28 @@ def unresolved_statements(spark: SparkSession, folder: str) -> DataFrame:
     with a suggested account."""
     t = open_tables(spark, folder)
     return acc.unresolved_statements(listed_statements(t), t.ledger_accounts)
+
+STATEMENT_COPIES_SQL = "WITH " + LISTED_CTE + """,
+g AS (SELECT DISTINCT path, row_no, cells, kinds FROM statement_rows WHERE path IN (SELECT path FROM listed)),
+f AS (SELECT path, count(*) AS n, list(struct_pack(r := row_no, c := cells, k := kinds) ORDER BY row_no) AS sheet
+      FROM g GROUP BY path),
+o AS (SELECT path, n, min(path) OVER (PARTITION BY sheet) AS original_path FROM f)
+SELECT path, original_path, n AS n_rows FROM o WHERE path <> original_path"""
+
+CONVERSION_SUMMARY_SQL = "WITH " + LISTED_CTE + f""",
+named AS (SELECT path, {OUTPUT_NAME} AS output_name FROM listed),
+st AS (SELECT path, output_name,
+         CASE WHEN output_name IN (SELECT output_name FROM conversion_manifest) THEN 'skipped'
+              WHEN path <> min(path) OVER (PARTITION BY output_name) THEN 'skipped'
+              WHEN path NOT IN (SELECT path FROM statement_rows) THEN 'failed'
+              ELSE 'converted' END AS status
+       FROM named WHERE output_name NOT IN (SELECT output_name FROM conversion_manifest)
+       UNION ALL
+       SELECT path, output_name, 'skipped' FROM named
+       WHERE output_name IN (SELECT output_name FROM conversion_manifest)),
+s AS (SELECT unnest(['converted', 'skipped', 'failed']) AS status)
+SELECT s.status, count(st.path) AS files,
+       CASE WHEN s.status = 'converted'
+            THEN coalesce(list_sort(list(st.output_name) FILTER (WHERE st.path IS NOT NULL)), [])
+            ELSE []::VARCHAR[] END AS outputs
+FROM s LEFT JOIN st ON st.status = s.status GROUP BY s.status"""
