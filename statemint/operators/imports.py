@@ -63,8 +63,17 @@ def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "ID
 
 def unpublished(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows whose id the ledger does not hold yet (task retries and reruns
-    publish nothing twice)."""
-    return rows.join(ledger.select("id"), "id", "left_anti")
+    publish nothing twice).
+
+    A derived id embeds the row's account and date, so a ledger row with
+    the same id has the same account and date.  Only that slice of the
+    ledger is compared: the distinct (account, date) pairs of the new rows
+    are small enough for AQE to broadcast, which filters the ledger on the
+    map side instead of shuffling every ledger id.
+    """
+    slots = rows.select("account_id", "date").distinct()
+    present = ledger.join(slots, ["account_id", "date"], "left_semi").select("id")
+    return rows.join(present, "id", "left_anti")
 
 
 def mark_published(batches: DataFrame, published_ids: DataFrame) -> DataFrame:

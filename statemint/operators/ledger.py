@@ -133,5 +133,7 @@ def publish_held_rows(import_rows: DataFrame, ledger: DataFrame) -> DataFrame:
         "account_id", "date", F.coalesce(F.col("name"), F.lit("")).alias("name"),
         to_cents(amount, absolute=False).alias("signed_amount_cents"))
     rows = rows.withColumn("amount_cents", F.abs("signed_amount_cents"))
-    return rows.join(ledger.select("id"), "id", "left_anti").select(
+    slots = rows.select("account_id", "date").distinct()
+    present = ledger.join(slots, ["account_id", "date"], "left_semi").select("id")
+    return rows.join(present, "id", "left_anti").select(
         "import_id", "row_no", "id", "account_id", "date", "name", "signed_amount_cents", "amount_cents")

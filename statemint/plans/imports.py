@@ -62,14 +62,27 @@ def statement_sources(spark: SparkSession, folder: str, store: Store, run_id: st
 
 
 def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame,
-                  first_col: str = "path") -> DataFrame:
+                  first_col: str = "path", store: Store | None = None, run_id: str = "") -> DataFrame:
     """Importable rows of resolved statements whose key neither the ledger
-    nor an earlier statement of the account (by ``first_col``) holds."""
+    nor an earlier statement of the account (by ``first_col``) holds.
+
+    With a ``store`` the keyed rows are materialized first, and the ledger
+    keys are limited to each account's date range among them: every key
+    that can match lies inside it, and the small per-account bounds filter
+    the ledger before its keys are shuffled.
+    """
     rows = sources.join(resolved.where(F.col("resolved")).select("path", "account_id", *(
         [first_col] if first_col != "path" and first_col in resolved.columns else [])), "path")
     rows = rows.where(rc.importable(F.col("date"), F.col("amount"))).withColumn("date", strip_ws("date"))
     keyed = rc.with_statement_key(rows)
-    flagged = (keyed.join(rc.ledger_keys(ledger).withColumn("_in_ledger", F.lit(True)), rc.KEY, "left")
+    if store is not None:
+        keyed = store.stage(run_id, "keyed_sources", keyed)
+        ranges = keyed.groupBy("account_id").agg(F.min("date").alias("start_date"),
+                                                 F.max("date").alias("end_date"))
+        lkeys = rc.ledger_keys(ledger, ranges)
+    else:
+        lkeys = rc.ledger_keys(ledger)
+    flagged = (keyed.join(lkeys.withColumn("_in_ledger", F.lit(True)), rc.KEY, "left")
                .withColumn("_first", rc.first_path(first_col)))
     return flagged.where(F.col("_in_ledger").isNull() & (F.col(first_col) == F.col("_first"))) \
         .drop("_in_ledger", "_first")
@@ -94,7 +107,7 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
 
     sources = statement_sources(spark, folder, store, run_id, listed)
     ledger = store.ledger(t.ledger_transactions)
-    new = store.stage(run_id, "new_rows", find_new_rows(sources, resolved, ledger))
+    new = store.stage(run_id, "new_rows", find_new_rows(sources, resolved, ledger, store=store, run_id=run_id))
     batches = store.stage(run_id, "batches", im.stage_batches(new, row_col="source_row"))
     store.write_import_rows(batches.select(*im.BATCH_COLUMNS))
 
