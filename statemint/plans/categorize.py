@@ -54,7 +54,7 @@ def category_list_issues(spark: SparkSession, folder: str) -> DataFrame:
     return cz.category_list_issues(open_tables(spark, folder).ledger_categories)
 
 
-# -- Reference statements (DuckDB) -----------------------------------------
+# -- What these jobs return, stated in DuckDB SQL (compared in tests) ---------
 
 CLASSIFIED_SQL = f"""SELECT id, k AS name_key, {classify('k')} AS category
 FROM (SELECT id, {name_key('name')} AS k FROM ledger_transactions)"""

@@ -93,7 +93,7 @@ def missing_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# -- Reference statements (DuckDB) -----------------------------------------
+# -- What these jobs return, stated in DuckDB SQL (compared in tests) ---------
 
 KEYED_COLUMNS_SQL = "path, row_no, account_id, date, amount, name, cents, name_key"
 

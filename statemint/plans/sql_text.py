@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference statements of the plans.
+"""DuckDB SQL building blocks for the statements of what the plans return.
 
 Each plan module states what some of its jobs return as one DuckDB query
 over the tables (registered as views under their names).  Tests run both

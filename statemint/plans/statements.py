@@ -98,7 +98,7 @@ def account_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return acc.account_name_collisions(t.ledger_accounts, listed_statements(t))
 
 
-# -- Reference statements (DuckDB) -----------------------------------------
+# -- What these jobs return, stated in DuckDB SQL (compared in tests) ---------
 
 SCANNED_FILES_SQL = "WITH " + LISTED_CTE + " SELECT path, length, modification_time FROM listed"
 
