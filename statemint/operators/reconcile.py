@@ -10,9 +10,11 @@ Plan shape: ledger keys are a distinct aggregation on the four key columns
 (map-side partial aggregation first), and statement rows meet them in one
 hash-partitioned anti, semi or outer join on those columns.  The rule
 across statements (a key survives only in the smallest path of its
-account) is a window on the same four columns, so it reuses the join's
-partitioning instead of shuffling again.  Accounts and per-account date
-bounds are one row per account and are broadcast by AQE at runtime.
+account) is a grouped minimum per key joined back on the same columns, so
+it shares the join's partitioning, and a key repeated across a large share
+of the rows is pre-aggregated rather than sorted in one window task.
+Accounts and per-account date bounds are one row per account and are
+broadcast by AQE at runtime.
 """
 
 from __future__ import annotations
@@ -111,16 +113,22 @@ def duplicate_transactions(keyed: DataFrame, lkeys: DataFrame) -> DataFrame:
     return keyed.join(lkeys.select(*KEY), KEY, "left_semi").select(*KEYED_COLUMNS)
 
 
-def first_path(order_col: str = "path") -> Column:
-    """Smallest path (or other arrival order) holding the same account key."""
-    return F.min(order_col).over(Window.partitionBy(*KEY))
+def first_paths(keyed: DataFrame, order_col: str = "path", key=KEY) -> DataFrame:
+    """Per account key, the smallest path (or other arrival order) holding it.
+
+    A grouped minimum with map-side partial aggregation rather than a
+    window: a key repeated across a large share of the rows is reduced to
+    one row per task before the shuffle, and the join back on the key is a
+    join whose skewed partitions AQE can split.
+    """
+    return keyed.groupBy(*key).agg(F.min(order_col).alias("_first"))
 
 
 def dedup_across_statements(keyed: DataFrame) -> DataFrame:
     """Rows kept as if statements were imported one by one in path order:
     a key survives only in the smallest path of its account that holds it;
     repeats inside that path all stay."""
-    return keyed.withColumn("_first", first_path()).where(F.col("path") == F.col("_first")) \
+    return keyed.join(first_paths(keyed), KEY).where(F.col("path") == F.col("_first")) \
         .select(*KEYED_COLUMNS)
 
 
@@ -149,8 +157,8 @@ def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataF
     keys = lkeys.select("account_id", "date", "cents", F.col("name_key").alias("_join_name"),
                         F.lit(True).alias("in_ledger"))
     join_cols = ["account_id", "date", "cents", "_join_name"]
-    flagged = probe.join(keys, join_cols, "left").withColumn(
-        "_first", F.min("path").over(Window.partitionBy(*join_cols)))
+    firsts = first_paths(probe.where("eligible"), key=join_cols)
+    flagged = probe.join(keys, join_cols, "left").join(firsts, join_cols, "left")
     status = (F.when(~F.col("resolved"), "unresolved_account")
               .when(~F.col("eligible"), "not_importable")
               .when(F.col("in_ledger") | (F.col("path") != F.col("_first")), "duplicate")
@@ -201,7 +209,7 @@ def ledger_without_statement(ledger: DataFrame, ranges: DataFrame, keyed: DataFr
 def statement_overlap(keyed: DataFrame) -> DataFrame:
     """Per statement: rows, rows whose key a smaller path of the account
     also holds, and the smallest such path."""
-    first = keyed.withColumn("_first", first_path())
+    first = keyed.join(first_paths(keyed), KEY)
     shadowed = F.col("_first") < F.col("path")
     return first.groupBy("path", "account_id").agg(
         F.count("*").alias("rows"),

@@ -83,7 +83,7 @@ def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame,
     else:
         lkeys = rc.ledger_keys(ledger)
     flagged = (keyed.join(lkeys.withColumn("_in_ledger", F.lit(True)), rc.KEY, "left")
-               .withColumn("_first", rc.first_path(first_col)))
+               .join(rc.first_paths(keyed, first_col), rc.KEY, "left"))
     return flagged.where(F.col("_in_ledger").isNull() & (F.col(first_col) == F.col("_first"))) \
         .drop("_in_ledger", "_first")
 
