@@ -39,17 +39,17 @@ def conversion_status(scanned: DataFrame, manifest: DataFrame, grid: DataFrame,
     by default the path) has the same output name, else 'failed' when it
     has no grid rows, else 'converted'.
 
-    Returns ``path, output_name, status``.  The per-name ranking is a
-    window over ``output_name``; the readable check is a semi join with the
-    distinct grid paths (partial aggregation keeps that shuffle small).
+    Returns ``path, output_name, status``.  The first statement per name is
+    a grouped minimum joined back (a generic name shared by many folders is
+    pre-aggregated); the readable check joins the distinct grid paths.
     """
     order = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(first_by)], F.col("path").alias("p"))
     named = scanned.select("path", output_name("path").alias("output_name"), order.alias("_order"))
     done = manifest.select("output_name").distinct().withColumn("in_manifest", F.lit(True))
     readable = grid.select("path").distinct().withColumn("readable", F.lit(True))
-    first = F.min("_order").over(Window.partitionBy("output_name")).getField("p")
     pending = named.join(done, "output_name", "left").where(F.col("in_manifest").isNull())
-    ranked = pending.withColumn("first_path", first)
+    firsts = pending.groupBy("output_name").agg(F.min("_order").getField("p").alias("first_path"))
+    ranked = pending.join(firsts, "output_name")
     status = (ranked.join(readable, "path", "left")
               .select("path", "output_name",
                       F.when(F.col("path") != F.col("first_path"), "skipped")
