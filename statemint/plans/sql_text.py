@@ -113,6 +113,7 @@ bound AS (SELECT g.path, g.row_no, h.header_row,
 CANONICAL_CTE = BOUND_CTE + f""",
 rec AS (SELECT * FROM bound WHERE (row_no - header_row - 1) % 2 = 0 AND date_cell <> ''),
 canon AS (SELECT path, row_no, {_date('date_cell', 'date_kind')} AS date,
+                 {_amount('credit_cell', 'credit_kind')} AS credit, {_amount('debit_cell', 'debit_kind')} AS debit,
                  TRY_CAST({_amount('credit_cell', 'credit_kind')} - {_amount('debit_cell', 'debit_kind')}
                           AS DECIMAL(18,2)) AS amount,
                  name_cell AS name, 'IDR' AS currency, '' AS category, '' AS tags, 'Mandiri' AS account,

@@ -127,6 +127,8 @@ account, notes FROM canon"""
 
 PARSED_DATES_SQL = "WITH " + CANONICAL_CTE + " SELECT path, row_no, date FROM canon"
 
+PARSED_AMOUNTS_SQL = "WITH " + CANONICAL_CTE + " SELECT path, row_no, credit, debit FROM canon"
+
 RESOLVED_ACCOUNTS_SQL = "WITH " + LISTED_CTE + """ SELECT path, account_name, account_id,
 account_id IS NOT NULL AS resolved FROM res"""
 

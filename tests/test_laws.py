@@ -80,3 +80,26 @@ def test_windows_are_partitioned(spark, data_dir):
         for line in text.splitlines():
             if "Window [" in line:
                 assert "windowspecdefinition(" in line and not line.split("windowspecdefinition(")[1].startswith("specifiedwindowframe")
+
+
+def test_payee_estimates_within_tolerance(spark, data_dir, tables):
+    from statemint.functions.text import name_key
+    from statemint.operators.ledger import dated_rows
+    est = ledger.approx_distinct_payees(spark, os.path.join(data_dir, "sf0.01"))
+    exact = (dated_rows(open_tables(spark, os.path.join(data_dir, "sf0.01")).ledger_transactions)
+             .groupBy("account_id", "month")
+             .agg(F.countDistinct(name_key("name")).alias("exact"), F.count("*").alias("n")))
+    rows = est.withColumnRenamed("n", "est_n").join(exact, ["account_id", "month"], "full").collect()
+    assert rows and all(r.payees is not None and r.exact is not None and r.est_n == r.n for r in rows)
+    for r in rows:
+        assert abs(r.payees - r.exact) <= (2 if r.exact < 40 else 0.05 * r.exact)
+
+
+def test_unreadable_files_are_listed_statements_without_rows(spark, data_dir, store):
+    from statemint.plans import convert
+    folder = os.path.join(data_dir, "sf0.01")
+    t = open_tables(spark, folder)
+    got = sorted(r.path for r in convert.unreadable_files(spark, folder, store).collect())
+    listed = statements.scan_statement_files(spark, folder).select("path")
+    expected = sorted(r.path for r in listed.join(t.statement_rows.select("path"), "path", "left_anti").collect())
+    assert got == expected
