@@ -12,7 +12,7 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")
 
 _WS = f"[{WHITESPACE_CLASS}]+"
-_DAY_MONTH_YEAR = f"^([0-9]{{1,2}}){_WS}([A-Za-z]{{3}}){_WS}([0-9]{{4}})$"
+_ONE_SPACE_DMY = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"
 _ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -36,12 +36,12 @@ def parse_statement_date(cell, kind=None) -> Column:
     anything else passes through as the original, untrimmed cell.
     """
     cell = F.coalesce(_col(cell), F.lit(""))
-    t = strip_ws(cell)
-    parts = F.split(t, _WS)
-    mon = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(parts[1]))
-    iso = F.concat_ws("-", parts[2], F.lpad(mon.cast("string"), 2, "0"), F.lpad(parts[0], 2, "0"))
-    real = (parts[2] != "0000") & F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
-    out = F.when(t.rlike(_DAY_MONTH_YEAR) & (mon > 0) & real, iso).otherwise(cell)
+    # One space between the parts; Spark's date parser then reads the
+    # English month abbreviation in any case and rejects impossible dates.
+    t = F.regexp_replace(strip_ws(cell), _WS, " ")
+    parsed = F.date_format(F.try_to_date(t, "d MMM yyyy"), "yyyy-MM-dd")
+    shaped = t.rlike(_ONE_SPACE_DMY) & (F.substring(t, -4, 4) != "0000")
+    out = F.when(shaped & parsed.isNotNull(), parsed).otherwise(cell)
     if kind is not None:
         out = F.when(F.coalesce(_col(kind), F.lit("text")) == "date",
                      F.substring(cell, 1, 10)).otherwise(out)
