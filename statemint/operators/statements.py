@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemint.functions.dates import is_iso_date, parse_statement_date
@@ -210,3 +210,28 @@ def unimportable_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
               .when(~is_iso_date(date), "unparsed_date"))
     return canon.select("path", "row_no", reason.alias("reason"), "date", "amount", "name",
                         "date_cell", "credit_cell", "debit_cell").where(F.col("reason").isNotNull())
+
+
+def balance_breaks(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Records whose running balance differs from the previous record's
+    balance plus this record's amount.
+
+    A break means a record is missing between the two, or an amount or a
+    balance was misread (an unparsed amount counts as 0).  Records without
+    a balance cell are skipped; the first record of each statement has no
+    previous balance.  The window runs per statement, so its size is
+    bounded by one workbook.
+    """
+    from dataclasses import replace
+    with_balance = replace(layout, kinds=tuple(dict.fromkeys((*layout.kinds, "balance_cell"))))
+    records = canonical_transactions(grid, with_balance, keep=("balance_cell", "balance_kind"))
+    rows = (records.where(F.col("balance_cell") != "")
+            .withColumn("balance", parse_amount_cell("balance_cell", "balance_kind")))
+    w = Window.partitionBy("path").orderBy("row_no")
+    prev = rows.withColumn("previous_balance", F.lag("balance").over(w))
+    expected = try_cast(F.col("previous_balance") + F.col("amount"), MONEY)
+    return (prev.where(F.col("previous_balance").isNotNull())
+            .select("path", "row_no", "date", "amount", "name", "previous_balance", "balance",
+                    expected.alias("expected_balance"),
+                    try_cast(F.col("balance") - expected, MONEY).alias("difference"))
+            .where(F.col("difference") != 0))

@@ -78,6 +78,12 @@ def canonical_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return st.canonical_transactions(open_tables(spark, folder).statement_rows)
 
 
+def balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement records whose running balance does not follow from the
+    previous balance and the record's amount."""
+    return st.balance_breaks(open_tables(spark, folder).statement_rows)
+
+
 def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger accounts in service order."""
     return acc.read_accounts(open_tables(spark, folder).ledger_accounts)

@@ -100,3 +100,14 @@ def test_conform_columns(spark):
     only_date = st.conform_columns(df.select("source_date"), {"source_date": "date*"},
                                    ("date*", "amount*", "name"))
     assert only_date.first().asDict() == {"date*": "2024-01-01", "amount*": "", "name": ""}
+
+
+def test_balance_breaks(spark):
+    rows = statement_grid()
+    df = spark.createDataFrame(rows, "path string, row_no int, cells array<string>, kinds array<string>")
+    assert st.balance_breaks(df).count() == 0
+    p, n, cells, k = rows[8]
+    rows[8] = (p, n, ["2", "05 Apr 2025", "ATM Withdrawal", None, "invalid", "9,000,000.00"], None)
+    df = spark.createDataFrame(rows, "path string, row_no int, cells array<string>, kinds array<string>")
+    got = [(r.row_no, r.difference) for r in st.balance_breaks(df).collect()]
+    assert got == [(9, Decimal("-1000000.00"))]
