@@ -124,15 +124,18 @@ def first_paths(keyed: DataFrame, order_col: str = "path", key=KEY) -> DataFrame
     return keyed.groupBy(*key).agg(F.min(order_col).alias("_first"))
 
 
-def dedup_across_statements(keyed: DataFrame) -> DataFrame:
+def dedup_across_statements(keyed: DataFrame, materialize=None) -> DataFrame:
     """Rows kept as if statements were imported one by one in path order:
     a key survives only in the smallest path of its account that holds it;
     repeats inside that path all stay."""
+    if materialize is not None:
+        keyed = materialize(keyed)
     return keyed.join(first_paths(keyed), KEY).where(F.col("path") == F.col("_first")) \
         .select(*KEYED_COLUMNS)
 
 
-def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataFrame) -> DataFrame:
+def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataFrame,
+                             materialize=None) -> DataFrame:
     """One status per record of a listed statement, first that applies:
     'unresolved_account', 'not_importable', 'duplicate' (key in the ledger
     or held by a smaller path of the account), else 'new'.
@@ -140,7 +143,9 @@ def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataF
     One pass: rows that cannot carry a key join on a key with a null
     account (which matches nothing) and a per-row salt in place of the
     name, so they spread over all partitions instead of piling up under one
-    null key, and each forms its own window group.
+    null key.  ``materialize`` (such as ``DataFrame.checkpoint``) is applied
+    to the keyed rows, which feed both the first-path table and the join, so
+    the statements are parsed once.
     """
     rows = canon.join(resolved.select("path", "account_id", "resolved"), "path")
     rows = with_statement_key(rows.withColumn("date", strip_ws("date")))
@@ -154,6 +159,8 @@ def reconcile_statement_rows(canon: DataFrame, resolved: DataFrame, lkeys: DataF
         "date", "cents",
         F.when(eligible, F.col("name_key")).otherwise(salt).alias("_join_name"),
         F.col("name_key").alias("shown_name_key"))
+    if materialize is not None:
+        probe = materialize(probe)
     keys = lkeys.select("account_id", "date", "cents", F.col("name_key").alias("_join_name"),
                         F.lit(True).alias("in_ledger"))
     join_cols = ["account_id", "date", "cents", "_join_name"]
@@ -206,9 +213,11 @@ def ledger_without_statement(ledger: DataFrame, ranges: DataFrame, keyed: DataFr
             .select("id", "account_id", "date", "signed_amount_cents", "name", "cents", "name_key"))
 
 
-def statement_overlap(keyed: DataFrame) -> DataFrame:
+def statement_overlap(keyed: DataFrame, materialize=None) -> DataFrame:
     """Per statement: rows, rows whose key a smaller path of the account
     also holds, and the smallest such path."""
+    if materialize is not None:
+        keyed = materialize(keyed)
     first = keyed.join(first_paths(keyed), KEY)
     shadowed = F.col("_first") < F.col("path")
     return first.groupBy("path", "account_id").agg(

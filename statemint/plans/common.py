@@ -3,9 +3,12 @@ table folder (listed statements, canonical rows, resolved accounts, keys)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statemint.operators import accounts, files, reconcile, statements
+from statemint.session import work_dir
 from statemint.sources.tables import Tables
 
 
@@ -45,5 +48,16 @@ def ledger_keys(t: Tables) -> DataFrame:
     return reconcile.ledger_keys(t.ledger_transactions)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as a Parquet table in the session's shared work
+    folder and continue from that copy: one job computes it (a reliable
+    ``checkpoint()`` would compute it a second time to write it), and the
+    copy survives lost executors."""
+    path = f"{work_dir(df.sparkSession)}/statemint/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def reconciled(t: Tables, override=None) -> DataFrame:
-    return reconcile.reconcile_statement_rows(canonical(t), resolved_accounts(t, override), ledger_keys(t))
+    return reconcile.reconcile_statement_rows(canonical(t), resolved_accounts(t, override), ledger_keys(t),
+                                              materialize=checkpointed)

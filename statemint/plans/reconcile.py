@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statemint.operators import reconcile as rc
-from statemint.plans.common import canonical, date_ranges, open_tables, reconciled, statement_keyed
+from statemint.plans.common import canonical, checkpointed, date_ranges, open_tables, reconciled, statement_keyed
 from statemint.plans.common import ledger_keys as ledger_keys_of
 from statemint.sources.pages import read_ledger_transactions
 from statemint.plans.sql_text import CANONICAL_CTE, KEYED_CTE, classify, iso_date, ledger_cents, name_key, strip
@@ -46,7 +46,7 @@ def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_across_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Rows kept when overlapping statements import in path order."""
-    return rc.dedup_across_statements(statement_keyed(open_tables(spark, folder)))
+    return rc.dedup_across_statements(statement_keyed(open_tables(spark, folder)), materialize=checkpointed)
 
 
 def reconcile_statement_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def ledger_without_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per statement, rows an earlier statement of the account holds."""
-    return rc.statement_overlap(statement_keyed(open_tables(spark, folder)))
+    return rc.statement_overlap(statement_keyed(open_tables(spark, folder)), materialize=checkpointed)
 
 
 def new_transactions_against_export(spark: SparkSession, folder: str) -> DataFrame:
