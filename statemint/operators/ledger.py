@@ -137,3 +137,37 @@ def publish_held_rows(import_rows: DataFrame, ledger: DataFrame) -> DataFrame:
     present = ledger.join(slots, ["account_id", "date"], "left_semi").select("id")
     return rows.join(present, "id", "left_anti").select(
         "import_id", "row_no", "id", "account_id", "date", "name", "signed_amount_cents", "amount_cents")
+
+
+def import_batch_overlap(import_rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per batch held for review: its rows, how many of them the ledger
+    already holds and how many another batch holds, by dedup key.
+
+    Rows whose amount does not read or whose date is empty have no key and
+    count only in ``rows``.  The other-batch check is a grouped aggregate
+    per key (smallest and largest batch id) joined back, so a key shared by
+    many rows is pre-aggregated before it is shuffled.
+    """
+    from statemint.functions.text import name_key
+    from statemint.operators.reconcile import ledger_keys
+    amount = read_decimal("amount")
+    keyed = import_rows.select(
+        "import_id", "account_id", "published",
+        F.coalesce(strip_ws("date"), F.lit("")).alias("date"),
+        to_cents(amount).alias("cents"), name_key("name").alias("name_key"))
+    has_key = (F.col("date") != "") & F.col("cents").isNotNull() & (F.col("cents") != 0)
+    key = ["account_id", "date", "cents", "name_key"]
+    batches = keyed.where(has_key).groupBy(*key).agg(F.min("import_id").alias("_lo"),
+                                                      F.max("import_id").alias("_hi"))
+    held = keyed.where(~F.col("published"))
+    flagged = (held.join(ledger_keys(ledger).withColumn("_in_ledger", F.lit(True)), key, "left")
+               .join(batches, key, "left"))
+    other = F.col("_lo").isNotNull() & ((F.col("_lo") != F.col("import_id")) | (F.col("_hi") != F.col("import_id")))
+    first_other = F.when(F.col("_lo") != F.col("import_id"), F.col("_lo")).otherwise(
+        F.when(F.col("_hi") != F.col("import_id"), F.col("_hi")))
+    return flagged.groupBy("import_id").agg(
+        F.min("account_id").alias("account_id"),
+        F.count("*").alias("rows"),
+        F.count_if(F.coalesce(F.col("_in_ledger"), F.lit(False))).alias("in_ledger"),
+        F.count_if(other).alias("in_other_batches"),
+        F.min(F.when(other, first_other)).alias("other_batch"))

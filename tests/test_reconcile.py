@@ -77,3 +77,19 @@ def test_unresolved_statements_suggest_trimmed_match(spark):
                                        "path string, account_name string")
     got = {r.path: r.suggested_account_id for r in unresolved_statements(statements, accounts).collect()}
     assert got == {"/x": "a1", "/z": None}
+
+
+def test_import_batch_overlap(spark):
+    from statemint.operators.ledger import import_batch_overlap
+    rows = spark.createDataFrame([
+        ("b1", "A", "/p", 1, "2026-01-01", "10.00", "Shop", False),
+        ("b1", "A", "/p", 2, "2026-01-02", "5.00", "Cafe", False),
+        ("b1", "A", "/p", 3, "", "5.00", "No date", False),
+        ("b2", "A", "/q", 1, "2026-01-02", "-5.00", "cafe", True),
+        ("b3", "A", "/r", 1, "2026-01-03", "7.00", "Other", False),
+    ], "import_id string, account_id string, path string, row_no int, date string, amount string, "
+       "name string, published boolean")
+    lg = ledger(spark, [("t", "A", "2026-01-01", "SHOP", 1000, 1000)])
+    got = {r.import_id: (r.rows, r.in_ledger, r.in_other_batches, r.other_batch)
+           for r in import_batch_overlap(rows, lg).collect()}
+    assert got == {"b1": (3, 1, 1, "b2"), "b3": (1, 0, 0, None)}
