@@ -76,8 +76,7 @@ def unpublished(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return rows.join(present, "id", "left_anti")
 
 
-def mark_published(batches: DataFrame, published_ids: DataFrame) -> DataFrame:
-    """Batch rows of the given batches with ``published`` set."""
-    return batches.join(published_ids.select("import_id").distinct(), "import_id", "left_semi") \
-        .withColumn("published", F.lit(True))
-
+def mark_published(batches: DataFrame) -> DataFrame:
+    """The given batch rows with ``published`` set, to be written back over
+    their batches."""
+    return batches.withColumn("published", F.lit(True))

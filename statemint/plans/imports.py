@@ -120,7 +120,7 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
     if publish:
         rows = im.ledger_rows(valid.withColumnRenamed("source_row", "row_no"), now_literal())
         store.append_ledger(im.unpublished(rows, ledger))
-        store.write_import_rows(im.mark_published(batches, batches).select(*im.BATCH_COLUMNS))
+        store.write_import_rows(im.mark_published(batches).select(*im.BATCH_COLUMNS))
     else:
         published = published.limit(0)
     summary = lg.import_summary(store.import_rows().join(batches.select("import_id").distinct(), "import_id",
@@ -162,7 +162,7 @@ def publish_import(spark: SparkSession, folder: str, store: Store | None = None)
     ledger = store.ledger(t.ledger_transactions)
     rows = im.ledger_rows(batches.where("valid"), now_literal())
     store.append_ledger(im.unpublished(rows, ledger))
-    store.write_import_rows(im.mark_published(batches, batches).select(*im.BATCH_COLUMNS))
+    store.write_import_rows(im.mark_published(batches).select(*im.BATCH_COLUMNS))
     return store.ledger(t.ledger_transactions)
 
 
