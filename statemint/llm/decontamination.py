@@ -40,7 +40,7 @@ def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", least_words: int = 13, least_share: float = 0.75) -> DataFrame:
-    """``(doc_id, item_id, start, matched)``: the best alignment of each item copied into a document.
+    """``(doc_id, item_id, start, matched, text_hash)``: the best alignment of each item copied into a document.
 
     A copy has ``least_words`` words in common with the item at one alignment
     (all but a quarter of its words, if it has fewer), and they make up
@@ -70,8 +70,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     needed = F.least(F.lit(least_words), F.ceil(F.size("own") * 0.75))
     spanned = F.array_max("common") - F.array_min("common") + 1
     return (compared.where((F.size("common") >= needed) & (F.size("common") >= least_share * spanned))
-            .groupBy("doc", "item").agg(F.max(F.struct(F.size("common").alias("matched"), "start")).alias("best"))
-            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.start", "best.matched"))
+            .groupBy("doc", "copy", "item").agg(F.max(F.struct(F.size("common").alias("matched"), "start")).alias("best"))
+            .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.start", "best.matched",
+                    F.col("copy").alias("text_hash")))
+
+
+def without_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no copy of a benchmark item, unchanged."""
+    found = contaminated(docs, benchmark, id_col, text_col).select(
+        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    return docs.join(found, same, "left_anti")
 
 
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that stay when each near-duplicate group keeps its smallest id.
+
+    Of rows that repeat this id and the text one stays.  Rows without an id all stay.
+    """
+    kept = saved(near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col) == F.col("component_id"))
+                 .groupBy(id_col).agg(F.count("*").alias("rows")))
+    once = docs.join(kept.where("rows = 1").select(id_col), id_col, "left_semi")
+    repeated = docs.join(kept.where("rows > 1").select(id_col), id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return once.union(repeated).union(docs.where(F.col(id_col).isNull()))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(table(spark, folder, "documents"))
