@@ -3,7 +3,6 @@ name collisions that make resolution ambiguous."""
 
 from __future__ import annotations
 
-import logging
 from typing import Optional
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 
 from statemint.functions.text import lookup_key
 
-log = logging.getLogger(__name__)
-
 
 def read_accounts(accounts: DataFrame) -> DataFrame:
     """``id, name, pos`` of every account; ``pos`` is list order."""
@@ -41,22 +38,6 @@ def resolve_accounts(statements: DataFrame, accounts: DataFrame,
                          F.col("account_id").isNotNull().alias("resolved"))
 
 
-def unresolved_report(resolved: DataFrame, accounts: DataFrame, limit: int = 20) -> str:
-    """Log line for statements whose account does not resolve, listing the
-    available account names.  Only the count, a few example paths and the
-    (bounded) account list reach the driver."""
-    missing = resolved.where(~F.col("resolved"))
-    n = missing.count()
-    if n == 0:
-        return ""
-    examples = [r.path for r in missing.select("path").orderBy("path").limit(limit).collect()]
-    names = [r.name for r in accounts.where(F.col("name").isNotNull()).orderBy("pos").select("name").collect()]
-    msg = (f"{n} statement(s) have no matching ledger account, e.g. {examples}; "
-           f"available accounts: {names}")
-    log.warning(msg)
-    return msg
-
-
 def account_name_collisions(accounts: DataFrame, statements: DataFrame) -> DataFrame:
     """Accounts whose names differ only in case.
 

@@ -187,13 +187,13 @@ def preview_import(reconciled: DataFrame, n_new: int = 10, n_duplicate: int = 5)
     """Dry run: per account, the first new and duplicate rows by
     ``(path, row_no)`` and the number of new rows beyond the first ones.
 
-    The ranking filter becomes a window group limit, so each task ships
-    only its own top rows per account before the shuffle.
+    The bound on every rank lets Spark limit each task to its own top rows
+    per account and section before the shuffle.
     """
     rows = reconciled.where(F.col("status").isin("new", "duplicate")).select(
         "account_id", F.col("status").alias("section"), "path", "row_no", "date", "amount", "name")
     w = Window.partitionBy("account_id", "section").orderBy("path", "row_no")
-    top = rows.withColumn("rank", F.row_number().over(w)).where(
+    top = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max(n_new, n_duplicate)).where(
         ((F.col("section") == "new") & (F.col("rank") <= n_new))
         | ((F.col("section") == "duplicate") & (F.col("rank") <= n_duplicate)))
     counts = rows.groupBy("account_id").agg(

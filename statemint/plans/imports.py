@@ -23,6 +23,7 @@ from statemint.operators import converted as cv
 from statemint.operators import imports as im
 from statemint.operators import ledger as lg
 from statemint.operators import reconcile as rc
+from statemint.operators import statements as st
 from statemint.plans.common import listed_statements, open_tables, reconciled
 from statemint.plans.convert import run_conversion
 from statemint.sources.csv_files import IMPORT_HEADER, import_records, write_text_files
@@ -42,25 +43,42 @@ class ImportResult:
 
 
 def statement_sources(spark: SparkSession, folder: str, store: Store, run_id: str,
-                      listed: DataFrame | None = None, first_by: tuple[str, ...] = ("path",)) -> DataFrame:
+                      listed: DataFrame | None = None, first_by: tuple[str, ...] = ("path",),
+                      own_runs: str | None = None) -> DataFrame:
     """``path, source_row, date, amount, name`` of every listed statement.
 
-    A statement whose output name the manifest already holds supplies its
-    earlier converted CSV rows; every other statement is converted now.
+    A statement whose output name the manifest held before this job supplies
+    its earlier converted CSV rows; every other statement is read now, also
+    where another of the same name gets the CSV.  ``own_runs`` is the prefix of
+    the job's run ids, if it has more than this run.
     """
+    own_runs = own_runs or run_id
     t = open_tables(spark, folder)
     listed = listed if listed is not None else listed_statements(t)
     before = store.stage(run_id, "manifest_before",
-                         store.manifest(t.conversion_manifest).select("output_name").distinct())
+                         store.manifest(t.conversion_manifest, own_runs).select("output_name").distinct())
     from_csv = listed.select("path", output_name("path").alias("output_name")).join(before, "output_name", "left_semi")
     conversion = run_conversion(spark, folder, store, run_id, statements=listed, first_by=first_by)
-    csv_rows = cv.normalize_for_import(cv.read_converted_csv(store.converted_rows(t.converted_rows)))
+    converted = conversion.status.where(F.col("status") == "converted").select("path")
+    same_name = listed.select("path").join(from_csv, "path", "left_anti").join(converted, "path", "left_anti")
+    others = st.canonical_transactions(t.statement_rows.join(same_name, "path", "left_semi"))
+    csv_rows = cv.normalize_for_import(cv.read_converted_csv(store.converted_rows(t.converted_rows, own_runs)))
     old = from_csv.join(csv_rows, "output_name").select(
         "path", F.col("line_no").alias("source_row"), "date", "amount", "name")
-    fresh = conversion.rows.select("path", F.col("row_no").alias("source_row"), "date", "amount", "name")
+    columns = ["path", F.col("row_no").alias("source_row"), "date", "amount", "name"]
+    fresh = conversion.rows.select(*columns).unionByName(others.select(*columns))
     return old.unionByName(fresh)
 
 
+def report_unresolved(store: Store, run_id: str, resolved: DataFrame) -> None:
+    """List the statements that no ledger account matches in the store's
+    ``unresolved_statements`` table, and log their number."""
+    name = f"unresolved_statements/run={run_id}"
+    n = store.write_table(name, resolved.where(~F.col("resolved")).select("path", "account_name")).count()
+    if n:
+        log.warning("%d statement(s) have no matching ledger account; see %s", n, store.path("tables", name))
+
+
 def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame,
                   first_col: str = "path", store: Store | None = None, run_id: str = "") -> DataFrame:
     """Importable rows of resolved statements whose key neither the ledger
@@ -93,6 +111,7 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
     """Convert, deduplicate, stage and (optionally) publish in one run.
 
     Statements whose account does not resolve are skipped and reported.
+    Rows that a batch held for review already has are not held again.
     Each account's new rows form one batch; with ``publish`` its valid rows
     are appended to the ledger under ids derived from account, path, row
     and key, skipping ids already present, and the batch is marked
@@ -103,11 +122,16 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
     run_id = run_id or run_stamp()
     listed = listed_statements(t)
     resolved = store.stage(run_id, "accounts", acc.resolve_accounts(listed, t.ledger_accounts, account))
-    acc.unresolved_report(resolved, t.ledger_accounts)
+    report_unresolved(store, run_id, resolved)
 
     sources = statement_sources(spark, folder, store, run_id, listed)
     ledger = store.ledger(t.ledger_transactions)
-    new = store.stage(run_id, "new_rows", find_new_rows(sources, resolved, ledger, store=store, run_id=run_id))
+    found = find_new_rows(sources, resolved, ledger, store=store, run_id=run_id)
+    if not publish:
+        held = rc.with_statement_key(store.import_rows().where(~F.col("published")).withColumn(
+            "amount", F.col("amount").cast("decimal(18,2)")))
+        found = found.join(held.select(*rc.KEY), rc.KEY, "left_anti")
+    new = store.stage(run_id, "new_rows", found)
     batches = store.stage(run_id, "batches", im.stage_batches(new, row_col="source_row"))
     store.write_import_rows(batches.select(*im.BATCH_COLUMNS))
 
@@ -125,6 +149,10 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
         published = published.limit(0)
     summary = lg.import_summary(store.import_rows().join(batches.select("import_id").distinct(), "import_id",
                                                          "left_semi"))
+    summary = store.write_table(f"import_summary/run={run_id}", summary)
+    totals = summary.agg(F.count("*"), F.sum("valid_rows"), F.sum("invalid_rows"), F.sum("created_rows")).first()
+    log.info("%d batch(es): %s valid, %s invalid, %s created row(s); by batch in %s", *totals,
+             store.path("tables", "import_summary", f"run={run_id}"))
     new_rows = batches.withColumnRenamed("row_no", "source_row")
     return ImportResult(new_rows, published.select(*PUBLISHED_COLUMNS), summary, store)
 
@@ -179,7 +207,7 @@ def publish_held_batches(spark: SparkSession, folder: str, store: Store | None =
     store.append_ledger(added.join(currency, "account_id", "left").select(
         "id", "account_id", "date", "name", "signed_amount_cents", "amount_cents",
         F.lit(None).cast("string").alias("category_id"), "currency", now_literal().alias("created_at")))
-    held = batches.join(added.select("import_id").distinct(), "import_id", "left_semi")
+    held = batches.join(batches.where(~F.col("published")).select("import_id").distinct(), "import_id", "left_semi")
     store.write_import_rows(store.stage(run_id, "marked", held.withColumn("published", F.lit(True))))
     return added
 

@@ -90,12 +90,10 @@ def read_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_accounts(spark: SparkSession, folder: str, override: str | None = None) -> DataFrame:
-    """Ledger account of every listed statement; unresolved ones are
-    reported with the available account names."""
+    """Ledger account of every listed statement; ``resolved`` is false for
+    those that no account matches."""
     t = open_tables(spark, folder)
-    resolved = acc.resolve_accounts(listed_statements(t), t.ledger_accounts, override)
-    acc.unresolved_report(resolved, t.ledger_accounts)
-    return resolved
+    return acc.resolve_accounts(listed_statements(t), t.ledger_accounts, override)
 
 
 def account_name_collisions(spark: SparkSession, folder: str) -> DataFrame:

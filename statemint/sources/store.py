@@ -4,7 +4,8 @@ Parquet tables cannot be updated in place, so the store keeps every table
 the jobs change as immutable, versioned directories below one root:
 
 * ``ledger/<n>-full``     a whole ledger snapshot (categorize, delete)
-* ``ledger/<n>-append``   rows published on top of the snapshot before it
+* ``ledger/<n>-append``   rows published on top of the snapshot before it;
+                          ``<n>-append-<run>`` if a repeated run replaces them
 * ``manifest/run=<id>``   conversion manifest rows written by one run
 * ``converted/run=<id>``  the text rows of the CSV files a run wrote
 * ``csv/<output_name>``   converted CSV files, one folder per statement
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 from statemint.session import work_dir
 
 
+IMPORT_ROWS = ("import_id string, account_id string, path string, row_no int, date string, amount string, "
+               "name string, published boolean, staged_at timestamp_ntz")
+
+
 def run_stamp() -> str:
     """Sortable run id: UTC time plus a random suffix."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -73,17 +78,21 @@ class Store:
         return self.spark.read.parquet(*dirs) if dirs else None
 
     # -- ledger ------------------------------------------------------------
-    def _ledger_versions(self) -> list[tuple[int, str]]:
+    def _ledger_versions(self, without_run: str | None = None) -> list[tuple[int, str]]:
         out = []
         for c in self.children(self.path("ledger")):
-            n, _, kind = c.partition("-")
-            if n.isdigit() and kind in ("full", "append") and self.committed(self.path("ledger", c)):
+            n, kind, run = (c.split("-", 2) + ["", ""])[:3]
+            if (n.isdigit() and kind in ("full", "append") and not (run and run == without_run)
+                    and self.committed(self.path("ledger", c))):
                 out.append((int(n), c))
         return sorted(out)
 
-    def ledger(self, base: DataFrame) -> DataFrame:
-        """Current ledger: latest snapshot (or ``base``) plus later appends."""
-        versions = self._ledger_versions()
+    def ledger(self, base: DataFrame, without_run: str | None = None) -> DataFrame:
+        """Current ledger: latest snapshot (or ``base``) plus later appends.
+
+        A run that is repeated after a stop leaves out what it appended before.
+        """
+        versions = self._ledger_versions(without_run)
         fulls = [i for i, (_, c) in enumerate(versions) if c.endswith("-full")]
         start = fulls[-1] if fulls else -1
         cols = base.columns
@@ -97,9 +106,12 @@ class Store:
         versions = self._ledger_versions()
         return versions[-1][0] + 1 if versions else 1
 
-    def append_ledger(self, rows: DataFrame) -> str:
-        """Write published rows as a new append version."""
-        p = self.path("ledger", f"{self._next_version():06d}-append")
+    def append_ledger(self, rows: DataFrame, run_id: str | None = None) -> str:
+        """Write published rows as a new append version; a repeated run
+        replaces the version it wrote before."""
+        suffix = f"-append-{run_id}" if run_id else "-append"
+        before = [c for c in self.children(self.path("ledger")) if run_id and c.endswith(suffix)]
+        p = self.path("ledger", before[0] if before else f"{self._next_version():06d}{suffix}")
         rows.write.mode("overwrite").parquet(p)
         return p
 
@@ -110,40 +122,58 @@ class Store:
         return p
 
     # -- conversion state --------------------------------------------------
-    def manifest(self, base: DataFrame) -> DataFrame:
+    def _converted_runs(self, without_runs: str | None = None) -> list[str]:
+        """Runs whose manifest rows are committed, which is what marks a
+        statement as converted; ``without_runs`` is a prefix of run ids."""
+        runs = [c for c in self.children(self.path("manifest"))
+                if c.startswith("run=") and self.committed(self.path("manifest", c))]
+        return [c for c in runs if without_runs is None or not c.startswith(f"run={without_runs}")]
+
+    def manifest(self, base: DataFrame, without_runs: str | None = None) -> DataFrame:
         cols = ["output_name", "path", "n_rows", "converted_at"]
-        mine = self.read_dirs(self.path("manifest"), "run=")
-        return base.select(*cols) if mine is None else base.select(*cols).unionByName(mine.select(*cols))
+        mine = [self.path("manifest", c) for c in self._converted_runs(without_runs)]
+        if not mine:
+            return base.select(*cols)
+        return base.select(*cols).unionByName(self.spark.read.parquet(*mine).select(*cols))
 
     def add_manifest(self, rows: DataFrame, run_id: str) -> None:
         """Manifest rows of one run; rewriting the same run replaces them."""
         rows.write.mode("overwrite").parquet(self.path("manifest", f"run={run_id}"))
 
-    def converted_rows(self, base: DataFrame) -> DataFrame:
-        cols = base.columns
-        mine = self.read_dirs(self.path("converted"), "run=")
-        return base if mine is None else base.unionByName(mine.select(*cols))
+    def converted_rows(self, base: DataFrame, without_runs: str | None = None) -> DataFrame:
+        """Rows of all converted CSVs; those of a run that stopped before its
+        manifest was written don't count."""
+        mine = [self.path("converted", c) for c in self._converted_runs(without_runs)]
+        mine = [p for p in mine if self.committed(p)]
+        return base.unionByName(self.spark.read.parquet(*mine).select(*base.columns)) if mine else base
 
     def add_converted_rows(self, rows: DataFrame, run_id: str) -> None:
         rows.write.mode("overwrite").parquet(self.path("converted", f"run={run_id}"))
 
     # -- import batches ----------------------------------------------------
-    def import_rows(self, base: DataFrame | None = None) -> DataFrame | None:
+    def import_rows(self, base: DataFrame | None = None) -> DataFrame:
         """Batches of the store; a batch written here replaces the batch of
         the same id in ``base``."""
         p = self.path("import_rows")
-        mine = self.spark.read.parquet(p) if self.children(p) else None
+        if self.children(p):
+            mine = self.spark.read.schema(IMPORT_ROWS).parquet(p)
+        else:
+            mine = self.spark.createDataFrame([], IMPORT_ROWS)
         if base is None:
             return mine
-        if mine is None:
-            return base
         cols = base.columns
         older = base.join(mine.select("import_id").distinct(), "import_id", "left_anti")
         return older.select(*cols).unionByName(mine.select(*cols))
 
     def write_import_rows(self, rows: DataFrame) -> None:
-        """Write whole batches; a batch written again replaces itself."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Write whole batches; a batch written again replaces itself.
+
+        Every batch is stored in the one schema that later jobs read.
+        """
+        if "staged_at" not in rows.columns:
+            rows = rows.withColumn("staged_at", now_literal())
+        stored = [F.col(f.name).cast(f.dataType) for f in self.import_rows().schema]
+        (rows.select(*stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("import_id").parquet(self.path("import_rows")))
 
     # -- other tables ------------------------------------------------------

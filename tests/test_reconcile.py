@@ -19,20 +19,21 @@ def ledger(spark, rows):
 
 def test_new_and_duplicate_split(spark):
     st = keyed(spark, [
-        ("/a", 1, "A", "2026-08-01", Decimal("-150000"), "Shopee Pay"),
-        ("/a", 2, "A", "2026-08-03", Decimal("75000"), "New Income"),
-        ("/a", 3, "A", "2026-08-05", Decimal("-50000"), "ATM WITHDRAWAL"),
-        ("/a", 4, "A", "2026-08-05", Decimal("50000"), "ATM  withdrawal"),  # refund of the same amount
-        ("/a", 5, "A", "2026-08-03", Decimal("75000"), "New Income"),       # repeat inside the file
+        ("/m", 3, "A", "2025-02-11", Decimal("-32750"), "Toko Bunga"),
+        ("/m", 5, "A", "2025-02-12", Decimal("9100.5"), "Bunga bank"),
+        ("/m", 7, "A", "2025-02-20", Decimal("-8000"), "PARKIR MAL"),
+        ("/m", 9, "A", "2025-02-20", Decimal("8000"), "Parkir  mal"),       # refund of the same amount
+        ("/m", 11, "A", "2025-02-12", Decimal("9100.5"), "Bunga bank"),     # repeat inside the file
+        ("/m", 13, "B", "2025-02-11", Decimal("-32750"), "Toko Bunga"),     # same purchase, other account
     ])
-    lg = ledger(spark, [("t1", "A", "2026-08-01", "shopee pay", -15000000, 15000000),
-                        ("t2", "A", "2026-08-05", "atm  withdrawal", None, 5000000),
-                        ("t3", "A", "", "nothing", 0, 0)])
+    lg = ledger(spark, [("x", "A", "2025-02-11", "toko  bunga", -3275000, 3275000),
+                        ("y", "A", "2025-02-20", "parkir mal", None, 800000),
+                        ("z", "A", "", "no date", 0, 0)])
     keys = rc.ledger_keys(lg)
     assert keys.count() == 2
     new = sorted(r.row_no for r in rc.new_transactions(st, keys).collect())
     dup = sorted(r.row_no for r in rc.duplicate_transactions(st, keys).collect())
-    assert new == [2, 5] and dup == [1, 3, 4]
+    assert new == [5, 11, 13] and dup == [3, 7, 9]
 
 
 def test_signed_zero_falls_back(spark):
