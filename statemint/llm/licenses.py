@@ -37,7 +37,7 @@ TEMPLATES = (
 
 _WORD = re.compile(r"[^\W_]+")
 _LINE = re.compile(r"[^\r\n]+")
-_PARAGRAPH = re.compile(r"[^\r\n]+(?:\r?\n[^\r\n]+)+")
+_PARAGRAPH = re.compile(r"^[^\r\n]++(?:\r?\n[^\r\n]++)++", re.MULTILINE)
 
 
 def bigrams(text: str) -> Counter:
