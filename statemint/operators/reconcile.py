@@ -67,22 +67,29 @@ def ledger_key_columns(ledger: DataFrame) -> DataFrame:
             .withColumn("name_key", name_key("name")))
 
 
-def ledger_keys(ledger: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Distinct ``(account_id, date, cents, name_key)`` the ledger holds;
-    keys with date '' or cents 0 are left out.
+def ledger_key_rows(ledger: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """``(account_id, date, cents, name_key)`` of every ledger row; keys with
+    date '' or cents 0 are left out.
 
     With ``ranges`` (``statement_date_range``), only keys of those accounts
     dated within their bounds are kept.  That only saves work when the keys
     meet statement rows: every importable statement key of an account lies
-    inside its bounds.  The bounds are one row per account, so the filter
-    runs map-side before the distinct shuffles the ledger.
+    inside its bounds.
+
+    Semi and anti joins take these rows as they are: Spark splits a hot key
+    there, which it can't do once the keys are an aggregate.
     """
     k = ledger_key_columns(ledger.select("account_id", "date", "name", "signed_amount_cents", "amount_cents"))
     k = k.where((F.col("key_date") != "") & (F.col("cents") != 0))
     if ranges is not None:
         b = ranges.where(F.col("start_date").isNotNull()).select("account_id", "start_date", "end_date")
         k = k.join(b, "account_id").where(F.col("key_date").between(F.col("start_date"), F.col("end_date")))
-    return k.select("account_id", F.col("key_date").alias("date"), "cents", "name_key").distinct()
+    return k.select("account_id", F.col("key_date").alias("date"), "cents", "name_key")
+
+
+def ledger_keys(ledger: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """Distinct keys the ledger holds, see ``ledger_key_rows``."""
+    return ledger_key_rows(ledger, ranges).distinct()
 
 
 def statement_date_range(canon: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -208,7 +215,7 @@ def ledger_without_statement(ledger: DataFrame, ranges: DataFrame, keyed: DataFr
     of the same account holds, such as entries made by hand."""
     windowed = ledger_key_columns(filter_ledger_window(ledger, ranges))
     windowed = windowed.where((F.col("key_date") != "") & (F.col("cents") != 0))
-    held = keyed.select(*KEY).distinct().withColumnRenamed("date", "key_date")
+    held = keyed.select(*KEY).withColumnRenamed("date", "key_date")
     return (windowed.join(held, ["account_id", "key_date", "cents", "name_key"], "left_anti")
             .select("id", "account_id", "date", "signed_amount_cents", "name", "cents", "name_key"))
 
@@ -246,13 +253,8 @@ def missing_by_category(new_rows: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
             .agg(F.count("*").alias("new_rows"), signed_cents_sum().alias("net_cents")))
 
 
-def export_keys(items: DataFrame) -> DataFrame:
-    """Keys of flattened export items, like the ledger's."""
-    return ledger_keys(items)
-
-
 def new_transactions_against_export(keyed: DataFrame, items: DataFrame) -> DataFrame:
     """Statement rows of exported accounts whose key the export lacks."""
     accounts = items.select("account_id").distinct()
     rows = keyed.join(accounts, "account_id", "left_semi")
-    return new_transactions(rows, export_keys(items))
+    return new_transactions(rows, ledger_key_rows(items))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statemint.operators import reconcile as rc
 from statemint.plans.common import canonical, checkpointed, date_ranges, open_tables, reconciled, statement_keyed
-from statemint.plans.common import ledger_keys as ledger_keys_of
 from statemint.sources.pages import read_ledger_transactions
 from statemint.plans.sql_text import CANONICAL_CTE, KEYED_CTE, classify, iso_date, ledger_cents, name_key, strip
 
@@ -35,13 +34,13 @@ def filter_ledger_window(spark: SparkSession, folder: str) -> DataFrame:
 def new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Statement rows whose key the ledger lacks."""
     t = open_tables(spark, folder)
-    return rc.new_transactions(statement_keyed(t), ledger_keys_of(t))
+    return rc.new_transactions(statement_keyed(t), rc.ledger_key_rows(t.ledger_transactions))
 
 
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Statement rows whose key the ledger already holds."""
     t = open_tables(spark, folder)
-    return rc.duplicate_transactions(statement_keyed(t), ledger_keys_of(t))
+    return rc.duplicate_transactions(statement_keyed(t), rc.ledger_key_rows(t.ledger_transactions))
 
 
 def dedup_across_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +88,7 @@ def category_net_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def missing_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Statement rows missing from the ledger, counted per category."""
     t = open_tables(spark, folder)
-    return rc.missing_by_category(rc.new_transactions(statement_keyed(t), ledger_keys_of(t)))
+    return rc.missing_by_category(rc.new_transactions(statement_keyed(t), rc.ledger_key_rows(t.ledger_transactions)))
 
 
 
