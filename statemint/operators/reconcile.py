@@ -242,6 +242,25 @@ def category_net_by_month(keyed: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
             .agg(F.count("*").alias("n"), signed_cents_sum().alias("net_cents")))
 
 
+def missing_statement_months(keyed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Months between an account's first and last covered one that no
+    statement row covers, with the number of ledger rows dated in them.
+
+    The months of an account are gathered as a set, which the calendar
+    bounds, so the statements are read once.
+    """
+    covered = (keyed.where(is_iso_date(F.col("date"))).groupBy("account_id")
+               .agg(F.collect_set(F.substring("date", 1, 7)).alias("months")))
+    first_day = lambda month: F.concat(month, F.lit("-01")).cast("date")
+    days = F.sequence(first_day(F.array_min("months")), first_day(F.array_max("months")), F.expr("interval 1 month"))
+    months = F.transform(days, lambda d: F.substring(d.cast("string"), 1, 7))
+    gaps = covered.select("account_id", F.explode(F.array_except(months, F.col("months"))).alias("month"))
+    dated = ledger.select("account_id", strip_ws("date").alias("date")).where(is_iso_date(F.col("date")))
+    counts = dated.groupBy("account_id", F.substring("date", 1, 7).alias("month")).agg(F.count("*").alias("n"))
+    return gaps.join(counts, ["account_id", "month"], "left").select(
+        "account_id", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("ledger_rows"))
+
+
 def signed_cents_sum() -> Column:
     return F.sum(F.col("amount") * 100).cast("bigint")
 

@@ -85,6 +85,12 @@ def category_net_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return rc.category_net_by_month(statement_keyed(open_tables(spark, folder)))
 
 
+def missing_statement_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose statement was never uploaded, per account."""
+    t = open_tables(spark, folder)
+    return rc.missing_statement_months(statement_keyed(t), t.ledger_transactions)
+
+
 def missing_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Statement rows missing from the ledger, counted per category."""
     t = open_tables(spark, folder)
@@ -175,3 +181,13 @@ FROM n GROUP BY 1"""
 CATEGORY_NET_BY_MONTH_SQL = "WITH " + KEYED_CTE + f""" SELECT account_id, substr(date, 1, 7) AS month,
 {classify('name_key')} AS category, count(*) AS n, CAST(sum(amount * 100) AS BIGINT) AS net_cents
 FROM keyed WHERE {iso_date('date')} GROUP BY ALL"""
+
+MISSING_MONTHS_SQL = "WITH " + KEYED_CTE + f""",
+covered AS (SELECT DISTINCT account_id, substr(date, 1, 7) AS month FROM keyed WHERE {iso_date('date')}),
+spans AS (SELECT account_id, CAST(min(month) || '-01' AS DATE) AS low, CAST(max(month) || '-01' AS DATE) AS high
+          FROM covered GROUP BY account_id),
+months AS (SELECT account_id, strftime(unnest(generate_series(low, high, INTERVAL 1 MONTH)), '%Y-%m') AS month FROM spans),
+booked AS (SELECT account_id, substr(day, 1, 7) AS month, count(*) AS n
+           FROM (SELECT account_id, {strip('date')} AS day FROM ledger_transactions) WHERE {iso_date('day')} GROUP BY ALL)
+SELECT account_id, month, coalesce(n, 0) AS ledger_rows
+FROM (SELECT * FROM months ANTI JOIN covered USING (account_id, month)) LEFT JOIN booked USING (account_id, month)"""
