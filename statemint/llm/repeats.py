@@ -2,10 +2,11 @@
 
 Every string of ``length`` bytes belongs to the smallest hash of the short grams
 in it.  Consecutive strings under one hash form a segment, and only segments
-that share a hash can share a string.  Equal segments are found by their
-digest.  Unequal ones are compared in tasks that put their suffixes in order:
-suffixes with ``length`` bytes in common are then neighbours, and the previous
-smaller position among them is the source of a string's longest previous factor.
+that share a hash can share a string.  A segment can repeat a string of its own
+only if that smallest gram occurs in it more than once.  Equal segments are found
+by their digest.  Unequal ones, and those that may repeat themselves, are compared
+in tasks that put their suffixes in order: suffixes with ``length`` bytes in common
+are then neighbours.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def _words(data: bytes) -> np.ndarray:
     return found
 
 
-def smallest_grams(data: bytes, length: int) -> np.ndarray:
-    """For every string of ``length`` bytes in ``data``, the smallest hash of its grams."""
+def gram_hashes(data: bytes) -> np.ndarray:
+    """The hash of the gram at every place of ``data``."""
     words = _words(data)
     n = len(words) - GRAM + 1
     grams = words[:n] * _FACTORS[0]
@@ -47,6 +48,11 @@ def smallest_grams(data: bytes, length: int) -> np.ndarray:
         grams ^= grams >> np.uint64(29)
     grams *= _FACTORS[3]
     grams ^= grams >> np.uint64(32)
+    return grams
+
+
+def smallest_grams(grams: np.ndarray, length: int) -> np.ndarray:
+    """For every string of ``length`` bytes, the smallest of the hashes ``grams`` in it."""
     reach, width = 1, length - GRAM + 1
     while 2 * reach <= width:
         grams = np.minimum(grams[:-reach], grams[reach:])
@@ -55,11 +61,15 @@ def smallest_grams(data: bytes, length: int) -> np.ndarray:
 
 
 def segments(docs: DataFrame, length: int) -> DataFrame:
-    """``(key, doc, id, start, size, digest)`` of every segment of ``docs(id, doc, text)``; ``size`` counts bytes."""
+    """``(key, doc, id, start, size, digest, recurs)`` of every segment of ``docs(id, doc, text)``.
+
+    ``size`` counts bytes; ``recurs`` tells whether the segment holds its smallest gram more than once.
+    """
 
     def found(ids: list, docs: list, texts: list[bytes]) -> pa.RecordBatch:
         data = b"".join(texts)
-        keys = smallest_grams(data, length)
+        grams = gram_hashes(data)
+        keys = smallest_grams(grams, length)
         ends = np.cumsum([len(t) for t in texts])
         begins = ends - [len(t) for t in texts]
         new = np.r_[True, keys[1:] != keys[:-1]]
@@ -76,12 +86,15 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
         whole = stops + length - 1 <= ends[owner]
         starts, stops, owner = starts[whole], stops[whole], owner[whole]
         view = memoryview(data)
+        recurs = [np.count_nonzero(grams[a:b] == key) > 1
+                  for a, b, key in zip(starts.tolist(), (stops + length - GRAM).tolist(), keys[starts])]
         digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), (stops + length - 1).tolist())]
         return pa.RecordBatch.from_arrays(
             [pa.array(keys[starts].view(np.int64)), pa.array(docs).take(pa.array(owner)),
              pa.array(ids, pa.int64()).take(pa.array(owner)), pa.array(starts - begins[owner]),
-             pa.array(stops - starts + length - 1), pa.array(np.array(digests, np.uint64).view(np.int64))],
-            ["key", "doc", "id", "start", "size", "digest"])
+             pa.array(stops - starts + length - 1), pa.array(np.array(digests, np.uint64).view(np.int64)),
+             pa.array(recurs, pa.bool_())],
+            ["key", "doc", "id", "start", "size", "digest", "recurs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list, list] = ([], [], [])
@@ -101,7 +114,7 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
             yield found(*held)
 
     return docs.select("id", "doc", "text").mapInArrow(
-        run, "key long, doc long, id long, start long, size long, digest long")
+        run, "key long, doc long, id long, start long, size long, digest long, recurs boolean")
 
 
 def suffix_ranks(data: bytes, length: int) -> np.ndarray:
@@ -150,14 +163,15 @@ def repeated_parts(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """``(doc, start, end)``, overlapping, for ``docs(id, doc, text)``: bytes within strings that also occur elsewhere."""
     found = saved(segments(docs, length))
     place = F.struct("id", "doc", "start")
-    spans = saved(found.groupBy("key", "digest", "size").agg(F.count("*").alias("n"), F.min(place).alias("first")))
-    keys = spans.groupBy("key").agg(F.count("*").alias("spans"))
+    spans = saved(found.groupBy("key", "digest", "size").agg(
+        F.count("*").alias("n"), F.min(place).alias("first"), F.max("recurs").alias("recurs")))
+    keys = spans.groupBy("key").agg(F.count("*").alias("spans"), F.max("recurs").alias("recur"))
     copied = saved(spans.where("n > 1").select("key", "digest", "size", "first"))
     equal = found.join(copied, ["key", "digest", "size"])
     if keep_first:
         equal = equal.where(~place.eqNullSafe(F.col("first")))
     equal = equal.select("doc", "start", (F.col("start") + F.col("size")).alias("end"))
-    unequal = saved(spans.join(keys.where("spans > 1"), "key").select("key", "spans", "size", "first.*"))
+    unequal = saved(spans.join(keys.where("spans > 1 or recur"), "key").select("key", "spans", "size", "first.*"))
     wanted = unequal.groupBy("doc").agg(F.collect_list(F.struct("key", "spans", "size", "start")).alias("parts"))
     texts = docs.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"])
     held = saved(texts.select("doc", "text", F.explode("parts").alias("part")).select(

@@ -41,6 +41,17 @@ def test_matches_plain_version(spark, monkeypatch, keep_first, crowded):
     assert [i for i in range(len(rows)) if got[i] != want[i]] == []
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_text_that_repeats_only_itself(spark, keep_first):
+    line = "".join(random.Random(2).choice("abcdefgh") for _ in range(45))
+    texts = ["y" * 100, "only once " + "z" * 110 + " in here", line * 3, line + line[:30], "ab" * 40, "q" * 160]
+    rows = [(i, t.encode()) for i, t in enumerate(texts)]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 80, keep_first)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
+    assert got == dict(enumerate(plain(rows, 80, keep_first)))
+    assert keep_first or got[0] == (100, 100, 1, b"")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).count() == 0
