@@ -42,9 +42,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                  item_col: str = "item_id", least_words: int = 13, least_share: float = 0.75) -> DataFrame:
     """``(doc_id, item_id, start, matched, text_hash)``: the best alignment of each item copied into a document.
 
-    A copy has ``least_words`` words in common with the item at one alignment
-    (all but a quarter of its words, if it has fewer), and they make up
-    ``least_share`` of the stretch they span.  Items of fewer than five words
+    A copy is a stretch of the item that has ``least_words`` words in common with
+    the document at one alignment (all but a quarter of the item's words, if that
+    is fewer), and they make up ``least_share`` of the stretch.  Equal words
+    outside of it don't matter.  ``matched`` counts those of the longest.  Items of fewer than five words
     are ignored, as are null texts; rows that repeat an id and its text count
     once.  ``start`` is the word of the document where the item begins, below
     zero if only its end was copied.
@@ -64,13 +65,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     with_hits = aligned.select("doc", "copy").distinct()
     held = saved(split(texts.join(with_hits, same(texts, with_hits), "left_semi")).dropDuplicates(["doc", "copy"]))
     pairs = aligned.join(held, same(aligned, held)).select(aligned["doc"], aligned["copy"], "item", "start", "words")
-    compared = pairs.join(items.withColumnRenamed("words", "own"), "item").withColumn("common", F.expr(
+    # Generated columns again, as the search for stretches reads them many times.
+    compared = pairs.join(items.withColumnRenamed("words", "own"), "item").withColumn("common", F.explode(F.array(F.expr(
         "filter(sequence(0, size(own) - 1), i -> start + i >= 0 and start + i < size(words)"
-        " and own[i] = words[greatest(start + i, 0)])"))
+        " and own[i] = words[greatest(start + i, 0)])"))))
     needed = F.least(F.lit(least_words), F.ceil(F.size("own") * 0.75))
-    spanned = F.array_max("common") - F.array_min("common") + 1
-    return (compared.where((F.size("common") >= needed) & (F.size("common") >= least_share * spanned))
-            .groupBy("doc", "copy", "item").agg(F.max(F.struct(F.size("common").alias("matched"), "start")).alias("best"))
+    longest = F.expr(
+        "array_max(transform(common, (first, i) -> array_max(transform(slice(common, i + 1, size(common)),"
+        f" (last, n) -> if(n + 1 >= {least_share}D * (last - first + 1), n + 1, 0)))))")
+    return (compared.where(F.size("common") >= needed).withColumn("matched", F.explode(F.array(longest)))
+            .where(F.col("matched") >= needed)
+            .groupBy("doc", "copy", "item").agg(F.max(F.struct("matched", "start")).alias("best"))
             .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.start", "best.matched",
                     F.col("copy").alias("text_hash")))
 

@@ -14,8 +14,10 @@ def plain_matches(doc, item):
     best = 0
     for start in range(-len(item) + 1, len(doc)):
         common = [i for i, w in enumerate(item) if 0 <= start + i < len(doc) and doc[start + i] == w]
-        if common and len(common) >= 0.75 * (common[-1] - common[0] + 1):
-            best = max(best, len(common))
+        for i, first in enumerate(common):
+            for n, last in enumerate(common[i:], 1):
+                if n >= 0.75 * (last - first + 1):
+                    best = max(best, n)
     return best
 
 
@@ -50,6 +52,16 @@ def test_finds_copies_with_substitutions(spark):
     assert {(0, 0), (1, 1), (2, 2), (3, 6), (5, 3), (5, 4), (20, 0), (None, 0)} == set(got)
 
 
+def test_equal_word_far_from_an_excerpt(spark):
+    item = [f"w{i}" for i in range(50)]
+    doc = [f"other{i}" for i in range(80)]
+    doc[10:25] = item[:15]
+    doc[55] = item[45]
+    found = decontamination.contaminated(spark.createDataFrame([(1, " ".join(doc), "")], DOCS),
+                                         spark.createDataFrame([(2, " ".join(item), "")], BENCH)).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.matched) for r in found] == [(1, 2, 10, 15)]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b c d e f", "")], DOCS), spark.createDataFrame([], BENCH)
     assert decontamination.contaminated(docs, bench).count() == 0
