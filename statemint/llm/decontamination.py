@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from statemint.llm.support import saved, table
 
-# Words that count (1) and words that are ignored (0).
-MASKS = ("1101011", "1100101001")
-SHORTEST = 5  # words an item needs to tell a copy from chance
+# Words that count (1) and words that are ignored (0), for items of so many words
+# and more.  Wherever a quarter of the words is substituted, one of the masks fits.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    8: ("11101", "100111", "1101001"),
+    12: ("1111", "1100101"),
+}
+SHORTEST = min(MASKS)  # words an item needs to tell a copy from chance
 BROADCAST_SEEDS = 200_000  # seeds of the benchmark up to this number are sent to every executor
 
 
@@ -28,7 +33,7 @@ def words(text: Column) -> Column:
 def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """``texts`` with ``(place, seed)`` for every place of every mask, instead of ``words``."""
     picked = [", ".join(f"get(words, i + {at})" for at, c in enumerate(mask) if c == "1") for mask in masks]
-    hashes = ", ".join(f"xxhash64({n}, {words})" for n, words in enumerate(picked))
+    hashes = ", ".join(f"xxhash64({int(mask, 2)}, {words})" for mask, words in zip(masks, picked))
     last = F.greatest(F.size("words") - min(map(len, masks)), F.lit(0))
     # As a generated column, the split text is computed once and not for every place.
     held = texts.withColumn("words", F.explode(F.array("words"))).withColumn("last", last)
@@ -38,6 +43,19 @@ def seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
         *kept, F.expr(f"cast(at div {len(masks)} as int)").alias("place"), "seed")
 
 
+def item_seeds(items: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The seeds of all ``items``, each by the masks of its own length, and the masks in use."""
+    sizes = [size for size, in items.select(F.size("words")).distinct().collect()]
+    groups = sorted({max(least for least in MASKS if least <= size) for size in sizes}) or [SHORTEST]
+    found = None
+    for least in groups:
+        beyond = min((other for other in MASKS if other > least), default=None)
+        own = items.where(F.size("words") >= least)
+        own = seeds(own.where(F.size("words") < beyond) if beyond else own, MASKS[least])
+        found = found.union(own) if found else own
+    return found, tuple(sorted({mask for least in groups for mask in MASKS[least]}))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", least_words: int = 13, least_share: float = 0.75) -> DataFrame:
     """``(doc_id, item_id, start, matched, text_hash)``: the best alignment of each item copied into a document.
@@ -52,9 +70,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = saved(benchmark.select(F.col(item_col).alias("item"), words(F.col("text")).alias("words"))
                   .where(F.size("words") >= SHORTEST).distinct())
-    shortest = items.agg(F.min(F.size("words"))).first()[0] or SHORTEST
-    masks = MASKS if shortest >= max(map(len, MASKS)) else (*MASKS, "1" * SHORTEST)
-    known = saved(seeds(items, masks).withColumnRenamed("place", "at"))
+    known, masks = item_seeds(items)
+    known = saved(known.withColumnRenamed("place", "at"))
     if known.count() <= BROADCAST_SEEDS:
         known = F.broadcast(known)
     texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from statemint.llm import decontamination
 
@@ -62,6 +63,46 @@ def test_equal_word_far_from_an_excerpt(spark):
     assert [(r.doc_id, r.item_id, r.start, r.matched) for r in found] == [(1, 2, 10, 15)]
 
 
+def fits(masks, equal):
+    return any(all(equal[at + i] for i, c in enumerate(mask) if c == "1")
+               for mask in masks for at in range(len(equal) - len(mask) + 1))
+
+
+def test_masks_fit_every_substitution():
+    for size in range(5, 18):
+        masks = decontamination.MASKS[max(n for n in decontamination.MASKS if n <= size)]
+        for gone in combinations(range(size), size // 4):
+            assert fits(masks, [i not in gone for i in range(size)]), (size, gone)
+
+
+def test_masks_fit_every_long_stretch():
+    masks = decontamination.MASKS[max(decontamination.MASKS)]
+    reach = max(map(len, masks))
+    # Of all stretches that no mask fits: by their last words and number of equal words, the highest
+    # value of equal words less three quarters of all, in quarters.
+    values = {((), 0): 0}
+    for _ in range(200):
+        longer = {}
+        for (last, n), value in values.items():
+            for equal in (True, False):
+                words = (*last, equal)[-reach:]
+                if not fits(masks, words):
+                    key = words, min(13, n + equal)
+                    longer[key] = max(longer.get(key, -999), value + (1 if equal else -3))
+        values = longer
+        assert not [key for key, value in values.items() if key[1] == 13 and value >= 0]
+
+
+def test_short_copies_with_substitutions(spark):
+    items = [[f"w{size}x{i}" for i in range(size)] for size in (5, 6, 8, 10)]
+    docs = [(item_id, ["before", *(f"new{i}" if i in gone else w for i, w in enumerate(item)), "after"])
+            for item_id, item in enumerate(items) for gone in combinations(range(len(item)), len(item) // 4)]
+    rows = [(i, " ".join(doc), "") for i, (_, doc) in enumerate(docs)]
+    found = decontamination.contaminated(spark.createDataFrame(rows, DOCS), spark.createDataFrame(
+        [(i, " ".join(item), "") for i, item in enumerate(items)], BENCH)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, item_id) for i, (item_id, _) in enumerate(docs)]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([(1, "a b c d e f", "")], DOCS), spark.createDataFrame([], BENCH)
     assert decontamination.contaminated(docs, bench).count() == 0
