@@ -7,17 +7,17 @@ from statemint.llm import licenses
 
 def test_bounds_lose_nothing():
     rng = random.Random(8)
-    vocabulary = sorted({w for _, t in licenses.TEMPLATES for w in t.split()})
-    matcher = licenses.Matcher(licenses.TEMPLATES, 0.6)
+    vocabulary = sorted({w for _, t in licenses.NOTICES for w in t.split()})
+    matcher = licenses.Matcher(licenses.NOTICES, 0.6)
     hits = 0
     for _ in range(3000):
-        words = rng.choice(licenses.TEMPLATES)[1].split()
+        words = rng.choice(licenses.NOTICES)[1].split()
         for _ in range(rng.randint(0, 6)):
             words.insert(rng.randint(0, len(words)), rng.choice(vocabulary))
         del words[:rng.choice([0, 0, 0, 3])]
         own = licenses.bigrams(" ".join(words))
         scores = []
-        for name, text in licenses.TEMPLATES:
+        for name, text in licenses.NOTICES:
             other = licenses.bigrams(text)
             scores.append(2 * (own & other).total() / max(1, own.total() + other.total()))
         got = matcher.best(" ".join(words))
@@ -26,6 +26,18 @@ def test_bounds_lose_nothing():
     assert 500 < hits < 3000
 
 
+def test_whole_licences_and_notices_in_longer_passages(spark):
+    rng = random.Random(3)
+    prose = lambda n: " ".join(rng.choice(["museum", "river", "of", "the", "stone", "and", "a"]) for _ in range(n))
+    long = licenses.HEADERS + licenses.TEXTS
+    texts = [(name, f"{prose(50)}.\n\n{text}\n\n{prose(40)}") for name, text in long]
+    texts += [(name, f"{prose(40)}. {text} {prose(40)}") for name, text in licenses.NOTICES]
+    texts.append(("GPL-3.0", f"{prose(40)}\n{prose(9)}. This work is licensed under the GNU\nGeneral Public License, version 3. {prose(30)}"))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.scan(docs).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_scan(spark):
     two_lines = "This work is licensed under the\nGNU General Public License, version 3."
     rows = [(1, f"Some text.\nreleased under the MIT  license\nmore", "x"), (1, two_lines, "x"), (2, None, "x"),
