@@ -15,6 +15,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the shared work folder."""
+    return f"{work_dir(spark)}/statemint/{name}/{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared work folder and continue from the copy.
 
@@ -22,7 +27,7 @@ def saved(df: DataFrame) -> DataFrame:
     saved table are plain scans, whose hot keys Spark can split at run time.
     """
     spark = df.sparkSession
-    path = f"{work_dir(spark)}/statemint/llm/{uuid.uuid4().hex}"
+    path = new_folder(spark, "llm")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
