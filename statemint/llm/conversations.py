@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from statemint.llm.support import saved
 
 TURN = 20  # bytes that stand for a turn: 16 of a digest, 4 with the length of its text
-BLOCK_TURNS = 200_000
-_BLOCKS_BITS, _PARTITIONS_BITS = 20, 8  # blocks in a partition; partitions peeled together, by the power of two
+_BLOCKS_BITS = 20  # a partition has fewer blocks than this power of two
 
 _ROW = pa.schema([("node", pa.binary()), ("depth", pa.int64()), ("parent", pa.binary()), ("conv_id", pa.int64()),
                   ("parent_conv_id", pa.int64()), ("n_convs", pa.int64()), ("n_children", pa.int64()),
@@ -78,16 +77,18 @@ def peel(ended: dict[int, dict[bytes, Node]], block: int, first: Iterable[bytes]
                 yield from (row + (None,) * 3 for row in node.below)
                 yield (key, depth, parent, node.conv_id, None, node.convs, node.children, node.leaves, node.saved,
                        node.sequence, size, block, key in first, key in last)
-                continue
-            yield from (row[:4] + (node.conv_id,) + row[5:] + (None,) * 3 for row in node.below)
-            node.leaves = node.leaves or 1
-            node.saved += (node.convs - 1) * size
-            row = (key, depth, parent, node.conv_id, None, node.convs, node.children, node.leaves, node.saved,
-                   node.sequence, size)
+                rest = Node(node.ids, node.sizes, node.conv_id, 0)
+            else:
+                yield from (row[:4] + (node.conv_id,) + row[5:] + (None,) * 3 for row in node.below)
+                node.leaves = node.leaves or 1
+                node.saved += (node.convs - 1) * size
+                row = (key, depth, parent, node.conv_id, None, node.convs, node.children, node.leaves, node.saved,
+                       node.sequence, size)
+                rest = Node(node.ids, node.sizes, node.conv_id, node.convs, 1, node.leaves, node.saved, None, [row])
+                if not depth:
+                    yield row + (None,) * 3
             if not depth:
-                yield row + (None,) * 3
                 continue
-            rest = Node(node.ids, node.sizes, node.conv_id, node.convs, 1, node.leaves, node.saved, None, [row])
             if parent in above:
                 above[parent].add(rest)
             else:
@@ -109,7 +110,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ROW)], schema=_ROW)
 
 
-def _peel_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _peel_blocks(batches: Iterator[pa.RecordBatch], block_turns: int) -> Iterator[pa.RecordBatch]:
     """Peel ordered ``(path, conv_id, convs, sequence)``, block by block."""
     block = TaskContext.get().partitionId() << _BLOCKS_BITS
     ended, begin, ids, turns = {}, None, None, 0
@@ -122,7 +123,7 @@ def _peel_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin = begin or ids
             ended.setdefault(len(ids) - 1, {})[ids[-1]] = Node(ids, sizes, conv_id, convs, sequence=sequence)
             turns += len(ids)
-            if turns >= BLOCK_TURNS:
+            if turns >= block_turns:
                 yield from _batches(peel(ended, block, begin, ids))
                 ended, begin, turns, block = {}, None, 0, block + 1
     if begin:
@@ -170,7 +171,7 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return paths.select("conv_id", F.unhex(F.substring(F.sha2("path", 256), 1, 32)).alias("sequence"), "path")
 
 
-def prefix_tree(paths: DataFrame) -> DataFrame:
+def prefix_tree(paths: DataFrame, block_turns: int = 200_000, fan_in: int = 8) -> DataFrame:
     """One row per node of the tree of ``conversation_paths``.
 
     ``conv_id`` is the smallest of the ``n_convs`` conversations that begin so,
@@ -179,15 +180,19 @@ def prefix_tree(paths: DataFrame) -> DataFrame:
     the whole subtree.  ``saved_tokens`` is how much shorter the texts get, in
     code points, if the subtree stores each node's last text once.  ``sequence``
     is that of the conversations that end here, or null.
+
+    A task peels ``block_turns`` at a time, and then what remains open of
+    2 ** ``fan_in`` partitions.
     """
     copies = paths.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("convs"),
                                        F.first("sequence").alias("sequence"))
-    pieces = saved(copies.orderBy("path").mapInArrow(_peel_blocks, _PIECES))
+    pieces = saved(copies.orderBy("path").mapInArrow(
+        lambda batches: _peel_blocks(batches, block_turns), _PIECES))
     done = pieces.where("block is null")
     most = pieces.agg(F.max("block")).first()[0]
     shift, tops = _BLOCKS_BITS, None
     while most is not None:
-        shift += _PARTITIONS_BITS
+        shift += fan_in
         final = most >> shift == 0
         parts = pieces.where("block is not null").withColumn("group", F.shiftright("block", shift))
         pieces = saved(parts.groupBy("group").applyInArrow(lambda rows: _peel_parts(rows, final), _PIECES))

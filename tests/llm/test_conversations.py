@@ -30,7 +30,7 @@ def plain(turns, others=()):
     return sorted(rows, key=str)
 
 
-def tree(spark, turns, others=()):
+def tree(spark, turns, others=(), **options):
     rows = spark.createDataFrame([(*t, "clash") for t in turns],
                                  "conv_id long, turn long, role string, text string, path string")
     paths = conversations.saved(conversations.conversation_paths(
@@ -39,13 +39,11 @@ def tree(spark, turns, others=()):
     for r in paths.collect():
         ended[bytes(r.sequence)].append(r.conv_id)
     return sorted([(*r[:7], sorted(ended[bytes(r.sequence)]) if r.sequence is not None else [])
-                   for r in conversations.prefix_tree(paths).collect()], key=str)
+                   for r in conversations.prefix_tree(paths, **options).collect()], key=str)
 
 
-@pytest.mark.parametrize("block, partitions", [(200_000, 8), (12, 8), (1, 1)])
-def test_matches_plain_version(spark, monkeypatch, block, partitions):
-    monkeypatch.setattr(conversations, "BLOCK_TURNS", block)
-    monkeypatch.setattr(conversations, "_PARTITIONS_BITS", partitions)
+@pytest.mark.parametrize("options", [{}, {"block_turns": 12}, {"block_turns": 1, "fan_in": 1}])
+def test_matches_plain_version(spark, options):
     rng = random.Random(6)
     turns = []
     for i in range(120):
@@ -53,7 +51,7 @@ def test_matches_plain_version(spark, monkeypatch, block, partitions):
         turns += [(i, n, rng.choice(["user", "assistant"][n % 2:]), rng.choice(["é", "bb", "汉字汉"])) for n in range(rng.randint(1, 7))]
     turns += [(200 + i, n, "user", f"long {n}") for i in range(6) for n in range(40 - 3 * (i % 2))]
     turns += [(300, None, None, None), (300, 0, "a", "b"), (301, 5, "", ""), (302, 1, "ab", ""), (303, 1, "a", "b")]
-    assert tree(spark, turns, [400, 401, 5]) == plain(turns, [400, 401])
+    assert tree(spark, turns, [400, 401, 5], **options) == plain(turns, [400, 401])
 
 
 def test_odd_tables(spark):
