@@ -11,6 +11,7 @@ also names the documents that begin in it.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,34 +27,33 @@ BATCH = 256  # sequences in every record batch of a file but the last
 MAGIC = b"ARROW1"  # the bytes that end every Arrow file
 
 
-def arrow_file(ids: list[bytes], doc_ids: list[int | None], length: int, place: tuple[int, int],
-               width: type = np.uint16) -> bytes:
-    """The documents' token ids (unsigned, 32 bits) as one Arrow file.
+def arrow_file(stream: bytearray, starts: list[int], doc_ids: list[int | None], length: int, place: tuple[int, int],
+               width: type = np.uint16) -> pa.Buffer:
+    """Token ids of type ``width`` as one Arrow file; ``stream`` is padded in place.
 
-    ``place`` is the number of the partition and that of the file in it, which
-    put the files of a table in order.
+    Documents begin at ``starts``, counted in tokens.  ``place`` is the number of
+    the partition and that of the file in it, which put the files of a table in
+    order.
     """
-    stream = np.frombuffer(b"".join(ids), "<u4")
-    starts = np.cumsum([0] + [len(b) // 4 for b in ids[:-1]])
-    rows = -(-len(stream) // length)
-    tokens = np.zeros(rows * length, width)
-    tokens[:len(stream)] = stream
+    tokens = len(stream) // np.dtype(width).itemsize
+    rows = -(-tokens // length)
+    stream.extend(bytes((rows * length - tokens) * np.dtype(width).itemsize))
     masks = np.ones(2 * length, np.uint8)
-    masks[length + len(stream) - (rows - 1) * length:] = 0
+    masks[length + tokens - (rows - 1) * length:] = 0
     which = np.zeros(rows, np.int8)
     which[-1] = 1
-    first = np.searchsorted(starts, np.arange(rows + 1) * length)
-    lists = pa.array(first, pa.int32())
+    lists = pa.array(np.searchsorted(starts, np.arange(rows + 1) * length), pa.int32())
+    fixed = lambda values: pa.FixedSizeListArray.from_arrays(pa.array(values), length)
     found = pa.table({
-        "tokens": pa.FixedSizeListArray.from_arrays(pa.array(tokens), length),
-        "mask": pa.DictionaryArray.from_arrays(pa.array(which), pa.FixedSizeListArray.from_arrays(pa.array(masks), length)),
+        "tokens": fixed(np.frombuffer(stream, width)),
+        "mask": pa.DictionaryArray.from_arrays(pa.array(which), fixed(masks)),
         "doc_ids": pa.ListArray.from_arrays(lists, pa.array(doc_ids, pa.int64())),
         "doc_starts": pa.ListArray.from_arrays(lists, pa.array(starts, pa.int64())),
-    }).replace_schema_metadata({"partition": str(place[0]), "file": str(place[1]), "tokens": str(len(stream))})
+    }).replace_schema_metadata({"partition": str(place[0]), "file": str(place[1]), "tokens": str(tokens)})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, found.schema) as file:
         file.write_table(found, max_chunksize=BATCH)
-    return sink.getvalue().to_pybytes()
+    return sink.getvalue()
 
 
 class SequenceFile:
@@ -78,14 +78,14 @@ class SequenceFile:
         part = lambda lists, at: lists.values.slice((lists.offset + at) * self.length, self.length).to_numpy()
         return part(batch.column("tokens"), row), part(masks.dictionary, masks.indices[row].as_py())
 
-    def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
-        """Every document's id, first place in the file, and token ids as 32-bit integers."""
+    def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
+        """Every document's id, first place in the file, and token ids."""
         found = self.reader.read_all()
-        stream = np.concatenate([c.values.to_numpy() for c in found["tokens"].chunks])[:self.tokens].astype("<u4")
+        stream = np.concatenate([c.values.to_numpy() for c in found["tokens"].chunks])
         ids = [i for own in found["doc_ids"].to_pylist() for i in own]
         starts = [i for own in found["doc_starts"].to_pylist() for i in own]
         for doc_id, start, end in zip(ids, starts, [*starts[1:], self.tokens]):
-            yield doc_id, start, stream[start:end].tobytes()
+            yield doc_id, start, stream[start:end]
 
 
 def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -107,23 +107,23 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, id_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_bytes(tokenizer_json)
         width = np.uint16 if max(len(encoder.ends_sentence), end_id + 1) <= 1 << 16 else np.uint32
-        ids, doc_ids, held, files = [], [], 0, 0
+        size = np.dtype(width).itemsize
+        stream, starts, doc_ids, files = bytearray(), [], [], 0
 
         def ready() -> pa.RecordBatch:
-            nonlocal held, files
-            content = arrow_file(ids, doc_ids, length, (TaskContext.get().partitionId(), files), width)
-            ids.clear(), doc_ids.clear()
-            held, files = 0, files + 1
-            return pa.RecordBatch.from_arrays([pa.array([memoryview(content)[:-len(MAGIC)]], pa.binary())], ["value"])
+            content = arrow_file(stream, starts, doc_ids, length, (TaskContext.get().partitionId(), files), width)
+            ends = pa.py_buffer(np.array([0, content.size - len(MAGIC)], np.int32))
+            return pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, ends, content])], ["value"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(encoder.ids(text.as_py() or "") + end)
+                starts.append(len(stream) // size)
                 doc_ids.append(doc_id)
-                held += len(ids[-1]) // 4
-                if held >= file_tokens:
+                stream += np.frombuffer(encoder.ids(text.as_py() or "") + end, "<u4").astype(width).tobytes()
+                if len(stream) >= file_tokens * size:
                     yield ready()
-        if held:
+                    stream, starts, doc_ids, files = bytearray(), [], [], files + 1
+        if starts:
             yield ready()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -132,24 +132,25 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, id_col: s
      .option("maxRecordsPerFile", 1).text(folder))
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``(partition, file, doc_id, start, ids)`` of every document in the files below ``folder``.
+def read_documents(spark: SparkSession, folder: str, ids: bool = True) -> DataFrame:
+    """``(partition, file, doc_id, start, n_tokens, ids_crc32, ids)`` of every document in the files below ``folder``.
 
     ``start`` counts the tokens before the document in its file; ``ids`` are
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers, and ``ids_crc32`` is their checksum.
     """
+    names = ["partition", "file", "doc_id", "start", "n_tokens", "ids_crc32"] + ["ids"] * ids
+    types = [pa.int64()] * 6 + [pa.binary()] * ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["partition", "file", "doc_id", "start", "ids"]
-        types = [pa.int64()] * 4 + [pa.binary()]
         ready = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
         for batch in batches:
             for content in batch.column(0):
                 file = SequenceFile(content.as_buffer())
                 rows, held = [], 0
-                for doc_id, start, ids in file.documents():
-                    rows.append((*file.place, doc_id, start, ids))
-                    held += len(ids)
+                for doc_id, start, tokens in file.documents():
+                    own = tokens.astype("<u4").tobytes()
+                    rows.append((*file.place, doc_id, start, len(tokens), zlib.crc32(own), own)[:len(names)])
+                    held += len(own) if ids else 100
                     if held > 1 << 23:
                         yield ready(rows)
                         rows, held = [], 0
@@ -157,7 +158,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     yield ready(rows)
 
     files = spark.read.format("binaryFile").load(folder).where("length > 0")
-    return files.select("content").mapInArrow(run, "partition long, file long, doc_id long, start long, ids binary")
+    return files.select("content").mapInArrow(run, ", ".join(f"{n} long" for n in names[:6]) + ", ids binary" * ids)
 
 
 def with_stream_starts(documents: DataFrame) -> DataFrame:
@@ -176,7 +177,5 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the whole ``documents`` table as sequences and list the documents that the files hold."""
     path = new_folder(spark, "sequences")
     write_sequences(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
-    found = read_documents(spark, path).select(
-        "partition", "file", "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.crc32("ids").alias("ids_crc32"))
-    return with_stream_starts(saved(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
+    found = saved(read_documents(spark, path, ids=False))
+    return with_stream_starts(found).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,10 @@ def test_round_trip(spark, tokenizer_file, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     encode = lambda t: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
     found = sequences.read_documents(spark, folder)
-    found = found.withColumn("n_tokens", (sequences.F.octet_length("ids") / 4).cast("long"))
     found = sequences.with_stream_starts(found).orderBy("start").collect()
     rows.sort(key=lambda r: (r[0] is not None, r[0]))
     assert [(r.doc_id, bytes(r.ids)) for r in found] == [(i, encode(t)) for i, t in rows]
+    assert all((r.n_tokens, r.ids_crc32) == (len(r.ids) // 4, zlib.crc32(r.ids)) for r in found)
     assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found[:-1]]).tolist()
 
     files = sorted((sequences.SequenceFile(p) for p in glob.glob(f"{folder}/part-*")), key=lambda f: f.place)
@@ -47,8 +48,8 @@ def test_round_trip(spark, tokenizer_file, tmp_path):
 
 
 def test_sequences_are_views_of_the_file():
-    ids = [np.arange(1000 * i, 1000 * i + 900, dtype="<u4").tobytes() for i in range(40)]
-    content = pa.py_buffer(sequences.arrow_file(ids, list(range(40)), 100, (0, 0)))
+    stream = bytearray(b"".join(np.arange(1000 * i, 1000 * i + 900, dtype=np.uint16).tobytes() for i in range(40)))
+    content = sequences.arrow_file(stream, list(range(0, 36_000, 900)), list(range(40)), 100, (0, 0))
     file = sequences.SequenceFile(content)
     assert len(file) == 360
     for i in (0, 255, 256, 359):
