@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from statemint.llm.support import table
 
@@ -44,6 +46,11 @@ class TokenBytes(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        # Latin letters as the model sees them; each has one letter as its lower case, but for the dotted I.
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: spelled(chr(c).lower())[0][0] for c in range(ord("A"), 0x250)
+                        if chr(c).isalpha() and chr(c) != "İ"}
         self.words: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -58,7 +65,13 @@ class TokenBytes(dict):
             word = word.lower()
         found = self.words.get(word)
         if found is None:
-            found = self.words[word] = self._encode(word)
+            if word.isalpha() and (word.isascii() or max(word) < "\u0250" and "İ" not in word):
+                # A word of such letters needs neither normalizing nor splitting.
+                tokens = self.model.tokenize(word if word.isascii() else word.translate(self.letters))
+                found = array("I", [t.id for t in tokens]).tobytes()
+            else:
+                found = self._encode(word)
+            self.words[word] = found
         return found
 
     def __missing__(self, chunk: str) -> bytes:
