@@ -32,21 +32,21 @@ def pending_files(scanned: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("path", "output_name")
 
 
-def conversion_status(scanned: DataFrame, manifest: DataFrame, grid: DataFrame,
+def conversion_status(scanned: DataFrame, manifest: DataFrame, readable: DataFrame,
                       first_by: tuple[str, ...] = ("path",)) -> DataFrame:
     """One status per scanned statement: 'skipped' when its output name is
     in the manifest or an earlier pending statement (smallest ``first_by``,
     by default the path) has the same output name, else 'failed' when it
-    has no grid rows, else 'converted'.
+    is not among the distinct ``readable(path)``, else 'converted'.
 
     Returns ``path, output_name, status``.  The first statement per name is
     a grouped minimum joined back (a generic name shared by many folders is
-    pre-aggregated); the readable check joins the distinct grid paths.
+    pre-aggregated).
     """
     order = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(first_by)], F.col("path").alias("p"))
     named = scanned.select("path", output_name("path").alias("output_name"), order.alias("_order"))
     done = manifest.select("output_name").distinct().withColumn("in_manifest", F.lit(True))
-    readable = grid.select("path").distinct().withColumn("readable", F.lit(True))
+    readable = readable.select("path").withColumn("readable", F.lit(True))
     pending = named.join(done, "output_name", "left").where(F.col("in_manifest").isNull())
     firsts = pending.groupBy("output_name").agg(F.min("_order").getField("p").alias("first_path"))
     ranked = pending.join(firsts, "output_name")

@@ -46,8 +46,9 @@ def statement_row_id(account_id, path, row_no, date, cents, name_key) -> Column:
     return F.concat(F.lit("stm-"), F.substring(F.sha2(text, 256), 1, 32))
 
 
-def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "IDR") -> DataFrame:
-    """Ledger rows for valid batch rows, ids from their dedup key."""
+def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "IDR", keep=()) -> DataFrame:
+    """Ledger rows for valid batch rows, ids from their dedup key; ``keep``
+    names further columns to carry along."""
     if "cents" not in valid_rows.columns:
         valid_rows = valid_rows.withColumn("cents", to_cents(F.col("amount")))
     if "name_key" not in valid_rows.columns:
@@ -58,7 +59,7 @@ def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "ID
                          F.col("cents"), F.col("name_key")).alias("id"),
         "account_id", "date", "name", signed.alias("signed_amount_cents"),
         F.abs(signed).alias("amount_cents"), F.lit(None).cast("string").alias("category_id"),
-        F.lit(currency).alias("currency"), published_at.alias("created_at"))
+        F.lit(currency).alias("currency"), published_at.alias("created_at"), *keep)
 
 
 def unpublished(rows: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -74,9 +75,3 @@ def unpublished(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     slots = rows.select("account_id", "date").distinct()
     present = ledger.join(slots, ["account_id", "date"], "left_semi").select("id")
     return rows.join(present, "id", "left_anti")
-
-
-def mark_published(batches: DataFrame) -> DataFrame:
-    """The given batch rows with ``published`` set, to be written back over
-    their batches."""
-    return batches.withColumn("published", F.lit(True))

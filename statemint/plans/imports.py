@@ -1,7 +1,7 @@
 """The import run and its batch and ledger jobs.
 
 Every job reads the ledger and the batches of a ``Store`` (a fresh one when
-none is given) and writes new versions there; nothing it reads is
+none is given) and adds what it changes as one commit; nothing it reads is
 overwritten.  New rows are materialized in the store before anything is
 published, so the returned table still shows what this run added after
 the ledger has changed.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statemint.functions.dates import is_iso_date
 from statemint.functions.files import output_name
 from statemint.functions.text import strip_ws
 from statemint.operators import accounts as acc
@@ -27,10 +28,12 @@ from statemint.operators import statements as st
 from statemint.plans.common import listed_statements, open_tables, reconciled
 from statemint.plans.convert import run_conversion
 from statemint.sources.csv_files import IMPORT_HEADER, import_records, write_text_files
-from statemint.sources.store import Store, now_literal, run_stamp
+from statemint.sources.store import Commit, Store, now_literal, run_stamp
+from statemint.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+SOURCE_COLUMNS = ["path", "source_row", "date", "amount", "name"]
 PUBLISHED_COLUMNS = ["account_id", "path", "source_row", "date", "name", "signed_amount_cents", "amount_cents"]
 
 
@@ -42,68 +45,94 @@ class ImportResult:
     store: Store
 
 
-def statement_sources(spark: SparkSession, folder: str, store: Store, run_id: str,
-                      listed: DataFrame | None = None, first_by: tuple[str, ...] = ("path",),
-                      own_runs: str | None = None) -> DataFrame:
+def statement_sources(spark: SparkSession, folder: str, commit: Commit, listed: DataFrame | None = None,
+                      first_by: tuple[str, ...] = ("path",)) -> DataFrame:
     """``path, source_row, date, amount, name`` of every listed statement.
 
-    A statement whose output name the manifest held before this job supplies
-    its earlier converted CSV rows; every other statement is read now, also
-    where another of the same name gets the CSV.  ``own_runs`` is the prefix of
-    the job's run ids, if it has more than this run.
+    A statement whose output name the given manifest holds supplies its earlier
+    converted CSV rows, and so does one that this store converted itself: there,
+    the path counts too, as several statements may share a name.  Every other
+    statement is read now, also where another of the same name gets the CSV.
     """
-    own_runs = own_runs or run_id
     t = open_tables(spark, folder)
+    store = commit.store
     listed = listed if listed is not None else listed_statements(t)
-    before = store.stage(run_id, "manifest_before",
-                         store.manifest(t.conversion_manifest, own_runs).select("output_name").distinct())
-    from_csv = listed.select("path", output_name("path").alias("output_name")).join(before, "output_name", "left_semi")
-    conversion = run_conversion(spark, folder, store, run_id, statements=listed, first_by=first_by)
+    named = listed.select("path", output_name("path").alias("output_name"))
+    from_csv = supplied_by_csv(store, named, t.conversion_manifest)
+    old = from_csv.join(csv_rows(store, t.converted_rows), "output_name").select(*SOURCE_COLUMNS)
+    conversion = run_conversion(spark, folder, statements=listed, first_by=first_by, commit=commit)
     converted = conversion.status.where(F.col("status") == "converted").select("path")
     same_name = listed.select("path").join(from_csv, "path", "left_anti").join(converted, "path", "left_anti")
     others = st.canonical_transactions(t.statement_rows.join(same_name, "path", "left_semi"))
-    csv_rows = cv.normalize_for_import(cv.read_converted_csv(store.converted_rows(t.converted_rows, own_runs)))
-    old = from_csv.join(csv_rows, "output_name").select(
-        "path", F.col("line_no").alias("source_row"), "date", "amount", "name")
     columns = ["path", F.col("row_no").alias("source_row"), "date", "amount", "name"]
-    fresh = conversion.rows.select(*columns).unionByName(others.select(*columns))
-    return old.unionByName(fresh)
+    return old.unionByName(conversion.rows.select(*columns)).unionByName(others.select(*columns))
 
 
-def report_unresolved(store: Store, run_id: str, resolved: DataFrame) -> None:
+def supplied_by_csv(store: Store, named: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Statements of ``named(path, output_name)`` whose converted rows stand for them."""
+    given = named.join(manifest.select("output_name"), "output_name", "left_semi")
+    own = named.join(store.own_manifest().select("output_name", "path"), ["output_name", "path"], "left_semi")
+    return store.stage("sources", "supplied_by_csv", given.select("path", "output_name").union(
+        own.select("path", "output_name")).distinct())
+
+
+def csv_rows(store: Store, base: DataFrame) -> DataFrame:
+    """``output_name, source_row, date, amount, name`` of all converted CSV files."""
+    rows = cv.normalize_for_import(cv.read_converted_csv(store.converted_rows(base)))
+    return rows.withColumnRenamed("line_no", "source_row")
+
+
+def report_unresolved(store: Store, resolved: DataFrame, accounts: DataFrame) -> None:
     """List the statements that no ledger account matches in the store's
-    ``unresolved_statements`` table, and log their number."""
-    name = f"unresolved_statements/run={run_id}"
-    n = store.write_table(name, resolved.where(~F.col("resolved")).select("path", "account_name")).count()
+    ``unresolved_statements`` table, the names there are in ``available_accounts``,
+    and log their number."""
+    n = store.write_table("unresolved_statements", resolved.where(~F.col("resolved")).select("path", "account_name")).count()
     if n:
-        log.warning("%d statement(s) have no matching ledger account; see %s", n, store.path("tables", name))
+        store.write_table("available_accounts", accounts.select("name", "pos"))
+        log.warning("%d statement(s) have no matching ledger account; see unresolved_statements and "
+                    "available_accounts in %s", n, store.path("tables"))
 
 
-def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame,
-                  first_col: str = "path", store: Store | None = None, run_id: str = "") -> DataFrame:
+def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame, store: Store, run_id: str,
+                  first_col: str = "path") -> DataFrame:
     """Importable rows of resolved statements whose key neither the ledger
     nor an earlier statement of the account (by ``first_col``) holds.
 
-    With a ``store`` the keyed rows are materialized first, and the ledger
-    keys are limited to each account's date range among them: every key
-    that can match lies inside it, and the small per-account bounds filter
-    the ledger before its keys are shuffled.
+    The keyed rows are materialized first, and the ledger keys are limited to
+    each account's date range among them: every key that can match lies inside
+    it, and the small per-account bounds filter the ledger before its keys are
+    shuffled.  Both joins read plain rows on their large side, so that Spark can
+    split a key that many rows share.
     """
     rows = sources.join(resolved.where(F.col("resolved")).select("path", "account_id", *(
         [first_col] if first_col != "path" and first_col in resolved.columns else [])), "path")
     rows = rows.where(rc.importable(F.col("date"), F.col("amount"))).withColumn("date", strip_ws("date"))
-    keyed = rc.with_statement_key(rows)
-    if store is not None:
-        keyed = store.stage(run_id, "keyed_sources", keyed)
-        ranges = keyed.groupBy("account_id").agg(F.min("date").alias("start_date"),
-                                                 F.max("date").alias("end_date"))
-        lkeys = rc.ledger_keys(ledger, ranges)
-    else:
-        lkeys = rc.ledger_keys(ledger)
-    flagged = (keyed.join(lkeys.withColumn("_in_ledger", F.lit(True)), rc.KEY, "left")
-               .join(rc.first_paths(keyed, first_col), rc.KEY, "left"))
-    return flagged.where(F.col("_in_ledger").isNull() & (F.col(first_col) == F.col("_first"))) \
-        .drop("_in_ledger", "_first")
+    keyed = store.stage(run_id, "keyed_sources", rc.with_statement_key(rows))
+    ranges = keyed.groupBy("account_id").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
+    new = store.stage(run_id, "not_in_ledger", keyed.join(rc.ledger_key_rows(ledger, ranges), rc.KEY, "left_anti"))
+    firsts = store.stage(run_id, "first_statements", rc.first_paths(new, first_col))
+    return new.join(firsts, rc.KEY).where(F.col(first_col) == F.col("_first")).drop("_first")
+
+
+def publish_new_rows(commit: Commit, new: DataFrame, ledger: DataFrame, publish: bool = True,
+                     categories: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the new rows as one batch per account, and their valid ones to the ledger.
+
+    With ``categories`` (name to id), ledger rows carry the id of their rule
+    category.  Returns the batches and the rows that were published.
+    """
+    store, run_id = commit.store, commit.run_id
+    batches = store.stage(run_id, "batches", im.stage_batches(new, row_col="source_row"))
+    commit.add_import_rows(batches.withColumn("published", F.lit(publish)).select(*im.BATCH_COLUMNS))
+    valid = new.where(is_iso_date(F.col("date"))).withColumnRenamed("source_row", "row_no")
+    rows = im.ledger_rows(valid, now_literal(), keep=("path", "row_no"))
+    if categories is not None:
+        rows = cz.apply_categories(rows, categories)
+    if not publish:
+        return batches, rows.limit(0)
+    published = store.stage(run_id, "published", im.unpublished(rows, ledger))
+    commit.append_ledger(published.select(*ledger.columns))
+    return batches, published
 
 
 def run_import(spark: SparkSession, folder: str, store: Store | None = None, publish: bool = True,
@@ -114,47 +143,39 @@ def run_import(spark: SparkSession, folder: str, store: Store | None = None, pub
     Rows that a batch held for review already has are not held again.
     Each account's new rows form one batch; with ``publish`` its valid rows
     are appended to the ledger under ids derived from account, path, row
-    and key, skipping ids already present, and the batch is marked
-    published.  A rerun finds every row in the ledger and adds nothing.
+    and key, skipping ids already present.  Conversions, batches and ledger
+    rows become visible together at the end: a run that stops leaves nothing,
+    and a rerun finds every row in the ledger and adds nothing.
     """
     t = open_tables(spark, folder)
     store = store or Store.fresh(spark, "import")
-    run_id = run_id or run_stamp()
-    listed = listed_statements(t)
-    resolved = store.stage(run_id, "accounts", acc.resolve_accounts(listed, t.ledger_accounts, account))
-    report_unresolved(store, run_id, resolved)
-
-    sources = statement_sources(spark, folder, store, run_id, listed)
-    ledger = store.ledger(t.ledger_transactions)
-    found = find_new_rows(sources, resolved, ledger, store=store, run_id=run_id)
-    if not publish:
-        held = rc.with_statement_key(store.import_rows().where(~F.col("published")).withColumn(
-            "amount", F.col("amount").cast("decimal(18,2)")))
-        found = found.join(held.select(*rc.KEY), rc.KEY, "left_anti")
-    new = store.stage(run_id, "new_rows", found)
-    batches = store.stage(run_id, "batches", im.stage_batches(new, row_col="source_row"))
-    store.write_import_rows(batches.select(*im.BATCH_COLUMNS))
-
-    valid = new.join(batches.where("valid").select("path", F.col("row_no").alias("source_row")),
-                     ["path", "source_row"], "left_semi")
-    published = valid.select(
-        "account_id", "path", "source_row", "date", "name",
-        (F.col("amount") * 100).cast("bigint").alias("signed_amount_cents"),
-        F.abs(F.col("amount") * 100).cast("bigint").alias("amount_cents"))
-    if publish:
-        rows = im.ledger_rows(valid.withColumnRenamed("source_row", "row_no"), now_literal())
-        store.append_ledger(im.unpublished(rows, ledger))
-        store.write_import_rows(im.mark_published(batches).select(*im.BATCH_COLUMNS))
-    else:
-        published = published.limit(0)
+    with store.commit(run_id) as commit:
+        listed = listed_statements(t)
+        resolved = store.stage(commit.run_id, "accounts", acc.resolve_accounts(listed, t.ledger_accounts, account))
+        report_unresolved(store, resolved, t.ledger_accounts)
+        sources = statement_sources(spark, folder, commit, listed)
+        ledger = store.ledger(t.ledger_transactions)
+        new = find_new_rows(sources, resolved, ledger, store, commit.run_id)
+        if not publish:
+            held = rc.with_statement_key(store.import_rows().where(~F.col("published")).withColumn(
+                "amount", F.col("amount").cast("decimal(18,2)")))
+            new = new.join(held.select(*rc.KEY), rc.KEY, "left_anti")
+        new = store.stage(commit.run_id, "new_rows", new)
+        batches, published = publish_new_rows(commit, new, ledger, publish)
+    return ImportResult(batches.withColumnRenamed("row_no", "source_row"),
+                        published.withColumnRenamed("row_no", "source_row").select(*PUBLISHED_COLUMNS),
+                        import_report(store, batches), store)
+
+
+def import_report(store: Store, batches: DataFrame) -> DataFrame:
+    """Write and log what became of the given batches."""
     summary = lg.import_summary(store.import_rows().join(batches.select("import_id").distinct(), "import_id",
                                                          "left_semi"))
-    summary = store.write_table(f"import_summary/run={run_id}", summary)
+    summary = store.write_table("import_summary", summary)
     totals = summary.agg(F.count("*"), F.sum("valid_rows"), F.sum("invalid_rows"), F.sum("created_rows")).first()
     log.info("%d batch(es): %s valid, %s invalid, %s created row(s); by batch in %s", *totals,
-             store.path("tables", "import_summary", f"run={run_id}"))
-    new_rows = batches.withColumnRenamed("row_no", "source_row")
-    return ImportResult(new_rows, published.select(*PUBLISHED_COLUMNS), summary, store)
+             store.path("tables", "import_summary"))
+    return summary
 
 
 def import_statements(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
@@ -171,26 +192,30 @@ def import_statements_for_review(spark: SparkSession, folder: str, store: Store
                              "valid", "published")
 
 
+def new_batches(t: Tables, store: Store) -> DataFrame:
+    """The new statement rows of each account as one batch, not stored yet."""
+    return store.stage("batches", "new", im.stage_batches(reconciled(t).where(F.col("status") == "new")))
+
+
 def stage_import(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """New statement rows of each account as one import batch with per-row
     validity, written to the store's import table."""
-    t = open_tables(spark, folder)
     store = store or Store.fresh(spark, "stage")
-    new = reconciled(t).where(F.col("status") == "new")
-    batches = store.stage(run_stamp(), "batches", im.stage_batches(new))
-    store.write_import_rows(batches.select(*im.BATCH_COLUMNS))
-    return batches.select(*im.BATCH_COLUMNS)
+    with store.commit() as commit:
+        batches = new_batches(open_tables(spark, folder), store).select(*im.BATCH_COLUMNS)
+        commit.add_import_rows(batches)
+    return batches
 
 
 def publish_import(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Stage the new rows, publish the valid ones and return the new ledger."""
     t = open_tables(spark, folder)
     store = store or Store.fresh(spark, "publish")
-    batches = stage_import(spark, folder, store)
-    ledger = store.ledger(t.ledger_transactions)
-    rows = im.ledger_rows(batches.where("valid"), now_literal())
-    store.append_ledger(im.unpublished(rows, ledger))
-    store.write_import_rows(im.mark_published(batches).select(*im.BATCH_COLUMNS))
+    with store.commit() as commit:
+        batches = new_batches(t, store)
+        ledger = store.ledger(t.ledger_transactions)
+        commit.add_import_rows(batches.withColumn("published", F.lit(True)).select(*im.BATCH_COLUMNS))
+        commit.append_ledger(im.unpublished(im.ledger_rows(batches.where("valid"), now_literal()), ledger))
     return store.ledger(t.ledger_transactions)
 
 
@@ -199,16 +224,15 @@ def publish_held_batches(spark: SparkSession, folder: str, store: Store | None =
     batches published; returns the rows added to the ledger."""
     t = open_tables(spark, folder)
     store = store or Store.fresh(spark, "held")
-    run_id = run_stamp()
-    batches = store.import_rows(t.import_rows)
-    ledger = store.ledger(t.ledger_transactions)
-    added = store.stage(run_id, "held_rows", lg.publish_held_rows(batches, ledger))
-    currency = t.ledger_accounts.select(F.col("id").alias("account_id"), "currency")
-    store.append_ledger(added.join(currency, "account_id", "left").select(
-        "id", "account_id", "date", "name", "signed_amount_cents", "amount_cents",
-        F.lit(None).cast("string").alias("category_id"), "currency", now_literal().alias("created_at")))
-    held = batches.join(batches.where(~F.col("published")).select("import_id").distinct(), "import_id", "left_semi")
-    store.write_import_rows(store.stage(run_id, "marked", held.withColumn("published", F.lit(True))))
+    with store.commit() as commit:
+        batches = store.import_rows(t.import_rows)
+        held = store.stage(commit.run_id, "held", batches.where(~F.col("published")).select("import_id").distinct())
+        added = store.stage(commit.run_id, "held_rows", lg.publish_held_rows(batches, store.ledger(t.ledger_transactions)))
+        currency = t.ledger_accounts.select(F.col("id").alias("account_id"), "currency")
+        commit.append_ledger(added.join(currency, "account_id", "left").select(
+            "id", "account_id", "date", "name", "signed_amount_cents", "amount_cents",
+            F.lit(None).cast("string").alias("category_id"), "currency", now_literal().alias("created_at")))
+        commit.mark_batches(held)
     return added
 
 
@@ -219,7 +243,7 @@ def write_import_csv(spark: SparkSession, folder: str, store: Store | None = Non
     store = store or Store.fresh(spark, "import-csv")
     records = store.stage(run_stamp(), "import_records",
                           import_records(reconciled(t).where(F.col("status") == "new")))
-    write_text_files(records, "account_id", IMPORT_HEADER, store.path("import_csv"))
+    write_text_files(records, "account_id", IMPORT_HEADER, store.path("import_csv", run_stamp()), extension=".csv")
     return records
 
 
@@ -228,7 +252,8 @@ def apply_categories(spark: SparkSession, folder: str, store: Store | None = Non
     t = open_tables(spark, folder)
     store = store or Store.fresh(spark, "categorize")
     ledger = store.ledger(t.ledger_transactions)
-    store.replace_ledger(cz.apply_categories(ledger, t.ledger_categories))
+    with store.commit() as commit:
+        commit.replace_ledger(cz.apply_categories(ledger, t.ledger_categories))
     return store.ledger(t.ledger_transactions)
 
 
@@ -245,8 +270,9 @@ def categorize_imported(spark: SparkSession, folder: str, store: Store | None =
     updates = outcomes.where(F.col("outcome") == "resolved").select("id", "category", "category_id")
     new_ids = updates.select("id", F.col("category_id").alias("_new_id"))
     cols = ledger.columns
-    store.replace_ledger(ledger.join(new_ids, "id", "left").select(
-        *[F.coalesce("_new_id", "category_id").alias("category_id") if c == "category_id" else c for c in cols]))
+    with store.commit(run_id) as commit:
+        commit.replace_ledger(ledger.join(new_ids, "id", "left").select(
+            *[F.coalesce("_new_id", "category_id").alias("category_id") if c == "category_id" else c for c in cols]))
     for r in outcomes.where(F.col("outcome") == "category_missing").groupBy("category").count().collect():
         log.warning("category %r is missing from the category list (%d row(s))", r.category, r["count"])
     log.info("categorized %d imported transaction(s)", updates.count())
@@ -270,6 +296,7 @@ def delete_transactions(spark: SparkSession, folder: str, ids: DataFrame | list[
         ids = spark.createDataFrame([(i,) for i in ids], "id string")
     kept, deleted = lg.delete_transactions(ledger, ids)
     n = deleted.first()["deleted"]
-    store.replace_ledger(kept)
+    with store.commit() as commit:
+        commit.replace_ledger(kept)
     log.info("deleted %d transaction(s)", n)
     return store.ledger(t.ledger_transactions)

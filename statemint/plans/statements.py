@@ -32,7 +32,8 @@ def conversion_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Converted, skipped and failed counts of a conversion run over the
     listing, and the outputs it writes."""
     t = open_tables(spark, folder)
-    status = fl.conversion_status(listed_statements(t), t.conversion_manifest, t.statement_rows)
+    status = fl.conversion_status(listed_statements(t), t.conversion_manifest,
+                                  t.statement_rows.select("path").distinct())
     return fl.conversion_summary(status)
 
 

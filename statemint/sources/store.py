@@ -1,26 +1,26 @@
 """The folder the write jobs maintain.
 
-Parquet tables cannot be updated in place, so the store keeps every table
-the jobs change as immutable, versioned directories below one root:
-
-* ``ledger/<n>-full``     a whole ledger snapshot (categorize, delete)
-* ``ledger/<n>-append``   rows published on top of the snapshot before it;
-                          ``<n>-append-<run>`` if a repeated run replaces them
-* ``manifest/run=<id>``   conversion manifest rows written by one run
-* ``converted/run=<id>``  the text rows of the CSV files a run wrote
-* ``csv/<output_name>``   converted CSV files, one folder per statement
-* ``import_rows``         import batches, partitioned by ``import_id``
-* ``tables/<name>``       quarantine and error tables
+Parquet tables cannot be updated in place, so every run writes new folders below
+one root, and one small file in ``log`` makes them count, all at once:
+
+* ``log/<n>.json``        what the n-th run added or replaced
+* ``ledger/...``          whole ledger snapshots, and rows appended to them
+* ``manifest/...``        conversion manifest rows; the latest of an output name counts
+* ``converted/...``       the text rows of the CSV files a run wrote
+* ``csv/.../<name>``      converted CSV files under their own names
+* ``import_rows/...``     import batches
+* ``batch_status/...``    which batches were published, or taken back; the latest counts
+* ``tables/<name>/...``   quarantine and error tables
 * ``staging/<run>/...``   materialized intermediate results of a run
 
-A version directory counts only once its ``_SUCCESS`` marker exists, so a
-job that dies half way leaves nothing visible.  Publishing appends only the
-new rows; the current ledger is the latest snapshot plus later appends.
-Nothing a job is reading is ever overwritten.
+A run that stops before its log entry leaves nothing that a reader or a later run
+would see.  Nothing a job is reading is ever overwritten.  One job at a time writes
+to a store; a second one fails when it finds its log number taken.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -32,6 +32,7 @@ from statemint.session import work_dir
 
 IMPORT_ROWS = ("import_id string, account_id string, path string, row_no int, date string, amount string, "
                "name string, published boolean, staged_at timestamp_ntz")
+MANIFEST = ["output_name", "path", "n_rows", "converted_at"]
 
 
 def run_stamp() -> str:
@@ -39,17 +40,67 @@ def run_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+class Commit:
+    """The tables one run adds to a store.
+
+    Used as a context: readers see all of them once it ends without an error.
+    """
+
+    def __init__(self, store: "Store", run_id: str):
+        self.store = store
+        self.run_id = run_id
+        self.parts: dict[str, list] = {}
+
+    def __enter__(self) -> "Commit":
+        return self
+
+    def __exit__(self, error, *_) -> None:
+        if error is None and self.parts:
+            self.store.write_log({"run": self.run_id, "parts": self.parts})
+
+    def folder(self, table: str, kind: str = "append") -> str:
+        """A new folder that becomes part of ``table``."""
+        part = f"{table}/{self.run_id}-{uuid.uuid4().hex[:8]}"
+        self.parts.setdefault(table, []).append([part, kind])
+        return self.store.path(part)
+
+    def add(self, table: str, rows: DataFrame, kind: str = "append") -> DataFrame:
+        """Write rows that become part of ``table``, and return them as written."""
+        path = self.folder(table, kind)
+        rows.write.parquet(path)
+        return self.store.spark.read.parquet(path)
+
+    def append_ledger(self, rows: DataFrame) -> DataFrame:
+        return self.add("ledger", rows)
+
+    def replace_ledger(self, ledger: DataFrame) -> DataFrame:
+        """A whole new ledger snapshot; the one being read stays."""
+        return self.add("ledger", ledger, "full")
+
+    def add_import_rows(self, rows: DataFrame) -> DataFrame:
+        """New batches, all in the one schema that later jobs read."""
+        if "staged_at" not in rows.columns:
+            rows = rows.withColumn("staged_at", now_literal())
+        schema = self.store.spark.createDataFrame([], IMPORT_ROWS).schema
+        return self.add("import_rows", rows.select(*[F.col(f.name).cast(f.dataType) for f in schema]))
+
+    def mark_batches(self, batches: DataFrame, published: bool = True) -> None:
+        """Set ``published`` for all rows of these batches."""
+        self.add("batch_status", batches.select("import_id").distinct().withColumn("published", F.lit(published)))
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: dict[str, dict] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "store") -> "Store":
         """A new, empty store below the session's shared work folder."""
         return cls(spark, f"{work_dir(spark)}/statemint/{name}-{run_stamp()}")
 
-    # -- file system -------------------------------------------------------
+    # -- file system and log -----------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -58,136 +109,136 @@ class Store:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         return hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hp
 
-    def exists(self, p: str) -> bool:
-        fs, hp = self._fs_path(p)
-        return bool(fs.exists(hp))
-
-    def committed(self, p: str) -> bool:
-        return self.exists(f"{p}/_SUCCESS")
-
     def children(self, p: str) -> list[str]:
         fs, hp = self._fs_path(p)
-        if not fs.exists(hp):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(hp) if s.isDirectory())
-
-    def read_dirs(self, parent: str, prefix: str = "") -> DataFrame | None:
-        """Union of the committed child tables of ``parent``."""
-        dirs = [f"{parent}/{c}" for c in self.children(parent) if c.startswith(prefix)]
-        dirs = [d for d in dirs if self.committed(d)]
-        return self.spark.read.parquet(*dirs) if dirs else None
+        return sorted(s.getPath().getName() for s in fs.listStatus(hp)) if fs.exists(hp) else []
+
+    def commit(self, run_id: str | None = None) -> Commit:
+        return Commit(self, run_id or run_stamp())
+
+    def log(self) -> list[dict]:
+        """All log entries in order; each is read once."""
+        names = [n for n in self.children(self.path("log")) if n.endswith(".json") and n[0].isdigit()]
+        for name in names:
+            if name not in self._log:
+                fs, hp = self._fs_path(self.path("log", name))
+                stream = fs.open(hp)
+                try:
+                    self._log[name] = json.loads(bytes(stream.readAllBytes()).decode())
+                finally:
+                    stream.close()
+        return [self._log[n] for n in names]
+
+    def write_log(self, entry: dict) -> None:
+        """Make a run's parts count: its entry appears under the next number, whole, by a rename."""
+        fs, final = self._fs_path(self.path("log", f"{len(self.log()) + 1:09d}.json"))
+        _, draft = self._fs_path(self.path("log", f"_{uuid.uuid4().hex}"))
+        stream = fs.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(entry).encode()))
+        finally:
+            stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another job wrote to {self.root} during this run; run it again")
+
+    def has_run(self, run_id: str) -> bool:
+        return any(entry["run"] == run_id for entry in self.log())
+
+    def parts(self, table: str) -> list[tuple[int, str, str]]:
+        """``(number, path, kind)`` of every part of a table, oldest first."""
+        return [(n, self.path(part), kind) for n, entry in enumerate(self.log(), 1)
+                for part, kind in entry["parts"].get(table, [])]
+
+    def read(self, table: str) -> DataFrame | None:
+        """All rows ever added to a table, with the ``version`` that added them; None if there are none."""
+        found = None
+        for n, path, _ in self.parts(table):
+            rows = self.spark.read.parquet(path).withColumn("version", F.lit(n))
+            found = rows if found is None else found.unionByName(rows)
+        return found
 
     # -- ledger ------------------------------------------------------------
-    def _ledger_versions(self, without_run: str | None = None) -> list[tuple[int, str]]:
-        out = []
-        for c in self.children(self.path("ledger")):
-            n, kind, run = (c.split("-", 2) + ["", ""])[:3]
-            if (n.isdigit() and kind in ("full", "append") and not (run and run == without_run)
-                    and self.committed(self.path("ledger", c))):
-                out.append((int(n), c))
-        return sorted(out)
-
-    def ledger(self, base: DataFrame, without_run: str | None = None) -> DataFrame:
-        """Current ledger: latest snapshot (or ``base``) plus later appends.
-
-        A run that is repeated after a stop leaves out what it appended before.
-        """
-        versions = self._ledger_versions(without_run)
-        fulls = [i for i, (_, c) in enumerate(versions) if c.endswith("-full")]
-        start = fulls[-1] if fulls else -1
-        cols = base.columns
-        df = base if start < 0 else self.spark.read.parquet(self.path("ledger", versions[start][1]))
-        appends = [self.path("ledger", c) for _, c in versions[start + 1:]]
-        if appends:
-            df = df.select(*cols).unionByName(self.spark.read.parquet(*appends).select(*cols))
-        return df.select(*cols)
-
-    def _next_version(self) -> int:
-        versions = self._ledger_versions()
-        return versions[-1][0] + 1 if versions else 1
-
-    def append_ledger(self, rows: DataFrame, run_id: str | None = None) -> str:
-        """Write published rows as a new append version; a repeated run
-        replaces the version it wrote before."""
-        suffix = f"-append-{run_id}" if run_id else "-append"
-        before = [c for c in self.children(self.path("ledger")) if run_id and c.endswith(suffix)]
-        p = self.path("ledger", before[0] if before else f"{self._next_version():06d}{suffix}")
-        rows.write.mode("overwrite").parquet(p)
-        return p
-
-    def replace_ledger(self, ledger: DataFrame) -> str:
-        """Write a whole new ledger snapshot; the one being read stays."""
-        p = self.path("ledger", f"{self._next_version():06d}-full")
-        ledger.write.mode("overwrite").parquet(p)
-        return p
+    def ledger(self, base: DataFrame) -> DataFrame:
+        """Current ledger: latest snapshot (or ``base``) plus later appends."""
+        cols, appended = base.columns, []
+        for _, path, kind in self.parts("ledger"):
+            if kind == "full":
+                base, appended = self.spark.read.parquet(path), []
+            else:
+                appended.append(path)
+        if appended:
+            base = base.select(*cols).unionByName(self.spark.read.parquet(*appended).select(*cols))
+        return base.select(*cols)
 
     # -- conversion state --------------------------------------------------
-    def _converted_runs(self, without_runs: str | None = None) -> list[str]:
-        """Runs whose manifest rows are committed, which is what marks a
-        statement as converted; ``without_runs`` is a prefix of run ids."""
-        runs = [c for c in self.children(self.path("manifest"))
-                if c.startswith("run=") and self.committed(self.path("manifest", c))]
-        return [c for c in runs if without_runs is None or not c.startswith(f"run={without_runs}")]
-
-    def manifest(self, base: DataFrame, without_runs: str | None = None) -> DataFrame:
-        cols = ["output_name", "path", "n_rows", "converted_at"]
-        mine = [self.path("manifest", c) for c in self._converted_runs(without_runs)]
-        if not mine:
-            return base.select(*cols)
-        return base.select(*cols).unionByName(self.spark.read.parquet(*mine).select(*cols))
-
-    def add_manifest(self, rows: DataFrame, run_id: str) -> None:
-        """Manifest rows of one run; rewriting the same run replaces them."""
-        rows.write.mode("overwrite").parquet(self.path("manifest", f"run={run_id}"))
-
-    def converted_rows(self, base: DataFrame, without_runs: str | None = None) -> DataFrame:
-        """Rows of all converted CSVs; those of a run that stopped before its
-        manifest was written don't count."""
-        mine = [self.path("converted", c) for c in self._converted_runs(without_runs)]
-        mine = [p for p in mine if self.committed(p)]
-        return base.unionByName(self.spark.read.parquet(*mine).select(*base.columns)) if mine else base
-
-    def add_converted_rows(self, rows: DataFrame, run_id: str) -> None:
-        rows.write.mode("overwrite").parquet(self.path("converted", f"run={run_id}"))
+    def own_manifest(self) -> DataFrame:
+        """Manifest rows written here, the latest of each output name, with their ``version``."""
+        rows = self.read("manifest")
+        if rows is None:
+            return self.spark.createDataFrame([], "output_name string, path string, n_rows bigint, "
+                                                  "converted_at timestamp_ntz, version int")
+        if len(self.parts("manifest")) == 1:
+            return rows.select(*MANIFEST, "version")
+        latest = rows.groupBy("output_name").agg(F.max_by(F.struct("path", "n_rows", "converted_at", "version"), "version")
+                                                 .alias("latest"))
+        return latest.select("output_name", "latest.*")
+
+    def manifest(self, base: DataFrame) -> DataFrame:
+        """All conversions; one written here replaces that of the same name in ``base``."""
+        if not self.parts("manifest"):
+            return base.select(*MANIFEST)
+        own = self.own_manifest().select(*MANIFEST)
+        return base.select(*MANIFEST).join(own, "output_name", "left_anti").select(*MANIFEST).unionByName(own)
+
+    def converted_rows(self, base: DataFrame) -> DataFrame:
+        """Rows of all converted CSVs, each as its latest conversion wrote it."""
+        rows = self.read("converted")
+        if rows is None:
+            return base
+        names = self.own_manifest().select("output_name", "version")
+        own = rows.join(names, ["output_name", "version"], "left_semi")
+        return base.join(names, "output_name", "left_anti").select(*base.columns).unionByName(own.select(*base.columns))
+
+    def csv_folders(self) -> list[str]:
+        """Folders of converted CSV files, oldest first."""
+        return [path for _, path, _ in self.parts("csv")]
 
     # -- import batches ----------------------------------------------------
     def import_rows(self, base: DataFrame | None = None) -> DataFrame:
-        """Batches of the store; a batch written here replaces the batch of
-        the same id in ``base``."""
-        p = self.path("import_rows")
-        if self.children(p):
-            mine = self.spark.read.schema(IMPORT_ROWS).parquet(p)
-        else:
-            mine = self.spark.createDataFrame([], IMPORT_ROWS)
-        if base is None:
-            return mine
-        cols = base.columns
-        older = base.join(mine.select("import_id").distinct(), "import_id", "left_anti")
-        return older.select(*cols).unionByName(mine.select(*cols))
-
-    def write_import_rows(self, rows: DataFrame) -> None:
-        """Write whole batches; a batch written again replaces itself.
-
-        Every batch is stored in the one schema that later jobs read.
+        """Rows of all batches, those of ``base`` included, with what became of them.
+
+        A batch that was staged again counts as last written.
         """
-        if "staged_at" not in rows.columns:
-            rows = rows.withColumn("staged_at", now_literal())
-        stored = [F.col(f.name).cast(f.dataType) for f in self.import_rows().schema]
-        (rows.select(*stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("import_id").parquet(self.path("import_rows")))
+        empty = self.spark.createDataFrame([], IMPORT_ROWS)
+        rows = self.read("import_rows")
+        if rows is None:
+            rows = empty.withColumn("version", F.lit(0))
+        elif len(self.parts("import_rows")) > 1:
+            latest = rows.groupBy("import_id").agg(F.max("version").alias("version"))
+            rows = rows.join(latest, ["import_id", "version"], "left_semi")
+        if base is not None:
+            rows = base.select(*empty.columns).withColumn("version", F.lit(0)).unionByName(rows)
+        status = self.read("batch_status")
+        if status is not None:
+            latest = status.groupBy("import_id").agg(F.max(F.struct("version", "published")).alias("now"))
+            newer = F.col("now.version") > F.col("version")
+            rows = rows.join(latest, "import_id", "left").withColumn(
+                "published", F.when(newer, F.col("now.published")).otherwise(F.col("published")))
+        return rows.select(*empty.columns)
 
     # -- other tables ------------------------------------------------------
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        p = self.path("tables", name)
-        df.write.mode("overwrite").parquet(p)
-        return self.spark.read.parquet(p)
+        """Write a report; each run's is kept in a folder of its own."""
+        return self._write(self.path("tables", name, run_stamp()), df)
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Materialize an intermediate result and read it back, cutting the
         lineage (and freezing it before later writes change its inputs)."""
-        p = self.path("staging", run_id, name)
-        df.write.mode("overwrite").parquet(p)
-        return self.spark.read.parquet(p)
+        return self._write(self.path("staging", run_id, f"{name}-{uuid.uuid4().hex[:8]}"), df)
+
+    def _write(self, path: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def now_literal(ts: datetime | None = None):

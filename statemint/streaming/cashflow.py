@@ -41,7 +41,7 @@ def stream_monthly_cashflow(spark: SparkSession, ledger_dir: str, store: Store,
          .option("checkpointLocation", store.path("checkpoints", "monthly_cashflow"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    versions = [c for c in store.children(out) if c.startswith("batch=") and store.committed(f"{out}/{c}")]
+    versions = [c for c in store.children(out) if c.startswith("batch=") and "_SUCCESS" in store.children(f"{out}/{c}")]
     if not versions:
         return spark.createDataFrame([], "account_id string, month string, currency string, n bigint, "
                                          "inflow_cents bigint, outflow_cents bigint, net_cents bigint, "

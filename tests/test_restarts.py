@@ -5,7 +5,7 @@ import os
 import pytest
 
 from statemint.plans import imports
-from statemint.sources.store import Store
+from statemint.sources.store import Commit, Store
 
 PUBLISHED = ["account_id", "date", "name", "signed_amount_cents"]
 
@@ -15,30 +15,42 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+def ledger(spark, folder, store):
+    base = spark.read.parquet(f"{folder}/ledger_transactions.parquet")
+    return sorted(map(str, store.ledger(base).select("id", *PUBLISHED).collect()))
+
+
 @pytest.fixture(scope="module")
 def clean(spark, folder):
-    """Published rows of an import that nothing stops."""
-    published = imports.import_statements(spark, folder, Store.fresh(spark, "clean"))
-    return sorted(map(str, published.select(PUBLISHED).collect()))
+    """The ledger after an import that nothing stops."""
+    store = Store.fresh(spark, "clean")
+    imports.import_statements(spark, folder, store)
+    return ledger(spark, folder, store)
 
 
-def stop_once(monkeypatch, method):
-    original = getattr(Store, method)
+def stop_at(monkeypatch, target, method, calls):
+    """Let a call of a method fail, counted from 0."""
+    original = getattr(target, method)
 
-    def stopped(self, *args, **options):
-        monkeypatch.setattr(Store, method, original)
-        raise RuntimeError("stopped for this test")
+    def counted(self, *args, **options):
+        nonlocal calls
+        calls -= 1
+        if calls == -1:
+            raise RuntimeError("stopped for this test")
+        return original(self, *args, **options)
 
-    monkeypatch.setattr(Store, method, stopped)
+    monkeypatch.setattr(target, method, counted)
 
 
-@pytest.mark.parametrize("method", ["add_converted_rows", "append_ledger"])
-def test_stopped_import_loses_nothing(spark, folder, store, clean, monkeypatch, method):
-    stop_once(monkeypatch, method)
+@pytest.mark.parametrize("target, method, calls", [(Commit, "add", i) for i in range(4)] + [(Store, "write_log", 0)])
+def test_stopped_import_loses_and_repeats_nothing(spark, folder, store, clean, monkeypatch, target, method, calls):
+    stop_at(monkeypatch, target, method, calls)
     with pytest.raises(RuntimeError):
         imports.import_statements(spark, folder, store)
-    again = imports.import_statements(spark, folder, store).select(PUBLISHED)
-    assert sorted(map(str, again.collect())) == clean
+    assert store.log() == []
+    imports.import_statements(spark, folder, store)
+    assert ledger(spark, folder, store) == clean
+    assert store.import_rows().where("not published").count() == 0
 
 
 def test_review_twice_then_publish(spark, folder, store):

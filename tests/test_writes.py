@@ -2,6 +2,7 @@
 snapshots."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -26,15 +27,14 @@ def test_conversion_runs_once(spark, data_dir, store):
 
 def test_csv_files_round_trip(spark, data_dir, store):
     result = convert.run_conversion(spark, sf(data_dir), store, "r1")
-    back = read_converted_files(spark, store.path("csv"))
+    back = read_converted_files(spark, *store.csv_folders())
     assert set(back.columns) >= {"date", "amount", "name", "output_name"}
     ours = result.rows.select("output_name", "date", F.col("amount").cast("string").alias("amount"),
                               F.coalesce("name", F.lit("")).alias("name"))
     theirs = back.select("output_name", "date", "amount", F.coalesce("name", F.lit("")).alias("name"))
     assert ours.exceptAll(theirs).count() == 0 and theirs.exceptAll(ours).count() == 0
-    written = {r.output_name for r in back.select("output_name").distinct().collect()}
-    converted = {r.output_name for r in result.status.where("status = 'converted'").collect()}
-    assert written <= converted
+    written = {name for folder in store.csv_folders() for name in store.children(folder) if not name.startswith(".")}
+    assert written == {r.output_name for r in result.status.where("status = 'converted'").collect()}
 
 
 def test_awkward_names_survive_csv(spark, store):
@@ -63,11 +63,38 @@ def test_import_is_idempotent(spark, data_dir, store):
     assert sum(r.created_rows for r in summary) == published
 
 
+def test_statements_of_one_name_keep_their_accounts(spark, tmp_path, store):
+    # made-up statements: two accounts upload a file of the same name, and one of them has a bad date
+    header = ["No", "Date", "Remarks", "Incoming Transactions (IDR)", "Outgoing Transactions (IDR)", "Balance (IDR)"]
+    grid = []
+    for path, rows in {"/a/s.xlsx": [("01 Apr 2025", "lunch")], "/b/s.xlsx": [("02 Apr 2025", "rent"), ("soon", "?")]}.items():
+        grid.append((path, 1, header, None))
+        for i, (day, name) in enumerate(rows):
+            grid.append((path, 2 + 2 * i, [str(i), day, name, "", "5,00", ""], None))
+    write = lambda name, data, schema: spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    write("statement_rows", grid, "path string, row_no int, cells array<string>, kinds array<string>")
+    at = datetime(2025, 5, 1)
+    write("statement_files", [("/a/s.xlsx", 1, at, "A", False), ("/b/s.xlsx", 1, at, "B", False)],
+          "path string, length long, modification_time timestamp_ntz, account_name string, password_protected boolean")
+    write("ledger_accounts", [("id-a", "a", 0, "IDR"), ("id-b", "b", 1, "IDR")], "id string, name string, pos int, currency string")
+    write("conversion_manifest", [], "output_name string, path string, n_rows long, converted_at timestamp_ntz")
+    write("converted_rows", [], "output_name string, line_no int, date string, amount string, name string, "
+                                "currency string, category string, tags string, account string, notes string")
+    write("ledger_transactions", [], "id string, account_id string, date string, name string, signed_amount_cents long, "
+                                     "amount_cents long, category_id string, currency string, created_at timestamp_ntz")
+    first = imports.import_statements(spark, str(tmp_path), store).collect()
+    assert sorted((r.account_id, r.path, r.name, r.signed_amount_cents) for r in first) == [
+        ("id-a", "/a/s.xlsx", "lunch", -500), ("id-b", "/b/s.xlsx", "rent", -500)]
+    for _ in range(2):
+        assert imports.import_statements(spark, str(tmp_path), store).count() == 0
+    assert store.import_rows().where("name = '?'").groupBy("import_id").count().where("count > 1").count() == 0
+
+
 def test_review_leaves_ledger(spark, data_dir, store):
     rows = imports.import_statements_for_review(spark, sf(data_dir), store)
     assert rows.where("published").count() == 0
     assert rows.groupBy("account_id").agg(F.countDistinct("import_id").alias("n")).where("n > 1").count() == 0
-    assert store._ledger_versions() == []
+    assert store.parts("ledger") == []
 
 
 def test_publish_held_twice_adds_nothing(spark, data_dir, store):
