@@ -192,12 +192,41 @@ def canonical_transactions(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT, kee
 
 def conform_columns(df: DataFrame, mapping: dict[str, str], target=CANONICAL_COLUMNS) -> DataFrame:
     """Rename source columns by ``mapping``, order them as ``target``, fill
-    missing targets with '' and drop everything else.  Values are not
-    parsed; lineage columns ``path`` and ``row_no`` are kept when present."""
-    renamed = df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-    lineage = [c for c in ("path", "row_no") if c in renamed.columns and c not in target]
-    cols = [F.col(c) if c in renamed.columns else F.lit("").alias(c) for c in target]
-    return renamed.select(*lineage, *cols)
+    missing targets with '' and drop everything else.  Of several columns for
+    one target the leftmost counts.  Values are not parsed; lineage columns
+    ``path`` and ``row_no`` are kept when present."""
+    source: dict[str, str] = {}
+    for c in df.columns:
+        source.setdefault(mapping.get(c, c), c)
+    lineage = [c for c in ("path", "row_no") if c in source and c not in target]
+    return df.select(*lineage, *[F.col(source[c]).alias(c) if c in source else F.lit("").alias(c) for c in target])
+
+
+def conform_sheets(grid: DataFrame, mapping: dict[str, str], target=CANONICAL_COLUMNS,
+                   keep: dict[str, str] | None = None) -> DataFrame:
+    """Fit sheets whose first row holds the labels to the ``target`` columns.
+
+    ``mapping`` goes from labels to targets; a label that is a target's own name
+    stands for it.  Of several labels for one target the leftmost in the sheet
+    counts.  Cells keep their text, dates without their time; an empty cell or a
+    missing label gives ''.  Rows without any text are left out.  ``keep`` adds
+    columns with the cells under further labels.
+    """
+    known = {t: t for t in target} | mapping
+    targets = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    mapped = F.transform("cells", lambda label: F.try_element_at(targets, F.coalesce(label, F.lit(""))))
+    place = lambda found, wanted: F.coalesce(F.array_position(found, wanted), F.lit(0)).cast("int") - 1
+    wanted = {t: place(mapped, t) for t in target} | {c: place(F.col("cells"), label) for c, label in (keep or {}).items()}
+    places = grid.where("row_no = 1").select("path", F.struct(*[i.alias(c) for c, i in wanted.items()]).alias("place"))
+    filled = F.exists("cells", lambda cell: F.coalesce(cell, F.lit("")) != "")
+    rows = grid.where((F.col("row_no") > 1) & filled).join(places, "path")
+
+    def cell(column: str):
+        text = F.get("cells", F.col("place")[column])
+        is_date = F.get("kinds", F.col("place")[column]) == "date"
+        return F.coalesce(F.when(is_date, F.substring(text, 1, 10)).otherwise(text), F.lit("")).alias(column)
+
+    return rows.select("path", "row_no", *[cell(c) for c in wanted])
 
 
 def unimportable_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
