@@ -59,6 +59,26 @@ def apply_categories(ledger: DataFrame, categories: DataFrame, rules=DEFAULT_RUL
                         if c == "category_id" else F.col(c) for c in cols])
 
 
+def categorize_from_history(ledger: DataFrame, categories: DataFrame, rules=DEFAULT_RULES,
+                            materialize=lambda df: df) -> DataFrame:
+    """``id, name_key, category_id, votes, examples`` of rows that neither have a
+    category nor fall under a rule, but whose payee was categorized before.
+
+    Each categorized row of any account votes; ties go to the smallest ``pos``.
+    The votes are kept first, so that Spark can split a frequent payee in the join.
+    """
+    known = categories.where("id <> ''").groupBy(F.col("id").alias("category_id")).agg(F.min("pos").alias("pos"))
+    named = ledger.select("id", name_key("name").alias("name_key"), "category_id")
+    votes = named.join(known, "category_id").groupBy("name_key", "category_id", "pos").agg(F.count("*").alias("votes"))
+    best = materialize(votes.groupBy("name_key").agg(
+        F.max(F.struct("votes", (-F.col("pos")).alias("first"), "category_id")).alias("best"),
+        F.sum("votes").alias("examples")))
+    empty = F.coalesce(F.col("category_id"), F.lit("")) == ""
+    open_rows = named.where(empty & (F.col("name_key") != "") & classify("name_key", rules).isNull())
+    return open_rows.drop("category_id").join(best, "name_key").select(
+        "id", "name_key", "best.category_id", "best.votes", "examples")
+
+
 def import_match_keys(import_rows: DataFrame) -> DataFrame:
     """Match-back keys of published import rows whose amount reads as a
     number: trimmed date, absolute cents and the trimmed upper-case name

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statemint.plans import convert, imports
 from statemint.sources.csv_files import read_converted_files
+from tests.small_tables import statement, write_tables
 
 
 def sf(data_dir):
@@ -65,23 +66,11 @@ def test_import_is_idempotent(spark, data_dir, store):
 
 def test_statements_of_one_name_keep_their_accounts(spark, tmp_path, store):
     # made-up statements: two accounts upload a file of the same name, and one of them has a bad date
-    header = ["No", "Date", "Remarks", "Incoming Transactions (IDR)", "Outgoing Transactions (IDR)", "Balance (IDR)"]
-    grid = []
-    for path, rows in {"/a/s.xlsx": [("01 Apr 2025", "lunch")], "/b/s.xlsx": [("02 Apr 2025", "rent"), ("soon", "?")]}.items():
-        grid.append((path, 1, header, None))
-        for i, (day, name) in enumerate(rows):
-            grid.append((path, 2 + 2 * i, [str(i), day, name, "", "5,00", ""], None))
-    write = lambda name, data, schema: spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    write("statement_rows", grid, "path string, row_no int, cells array<string>, kinds array<string>")
     at = datetime(2025, 5, 1)
-    write("statement_files", [("/a/s.xlsx", 1, at, "A", False), ("/b/s.xlsx", 1, at, "B", False)],
-          "path string, length long, modification_time timestamp_ntz, account_name string, password_protected boolean")
-    write("ledger_accounts", [("id-a", "a", 0, "IDR"), ("id-b", "b", 1, "IDR")], "id string, name string, pos int, currency string")
-    write("conversion_manifest", [], "output_name string, path string, n_rows long, converted_at timestamp_ntz")
-    write("converted_rows", [], "output_name string, line_no int, date string, amount string, name string, "
-                                "currency string, category string, tags string, account string, notes string")
-    write("ledger_transactions", [], "id string, account_id string, date string, name string, signed_amount_cents long, "
-                                     "amount_cents long, category_id string, currency string, created_at timestamp_ntz")
+    write_tables(spark, tmp_path, ledger_accounts=[("id-a", "a", 0, "IDR"), ("id-b", "b", 1, "IDR")],
+                 statement_files=[("/a/s.xlsx", 1, at, "A", False), ("/b/s.xlsx", 1, at, "B", False)],
+                 statement_rows=statement("/a/s.xlsx", ("01 Apr 2025", "lunch", "5,00"))
+                 + statement("/b/s.xlsx", ("02 Apr 2025", "rent", "5,00"), ("soon", "?", "5,00")))
     first = imports.import_statements(spark, str(tmp_path), store).collect()
     assert sorted((r.account_id, r.path, r.name, r.signed_amount_cents) for r in first) == [
         ("id-a", "/a/s.xlsx", "lunch", -500), ("id-b", "/b/s.xlsx", "rent", -500)]
