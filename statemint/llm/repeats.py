@@ -24,7 +24,7 @@ from statemint.llm.support import saved, table
 GRAM = 32
 _TOGETHER = 1 << 21  # bytes of texts hashed together
 _SORTED = 3 << 20  # bytes of segments put in order together
-CROWDED = 2000  # different segments under one hash, beyond which their strings are counted instead
+CROWDED = 2000  # different segments under one hash, beyond which they are divided further
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -182,15 +182,71 @@ def repeated_parts(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         "part", F.pmod(F.xxhash64("key"), F.lit(1 + size // _SORTED))).select("part", "id", "doc", "start", "text")
     compared = ordered.groupBy("part").applyInArrow(
         lambda rows: repeated_strings(rows, length, keep_first), "doc long, start long, end long")
-    string = F.expr(f"substring(text, at + 1, {length})")
-    counted = (held.where(F.col("spans") > CROWDED)
-               .withColumn("at", F.explode(F.expr(f"sequence(0, cast(size as int) - {length})")))
-               .select("id", "doc", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(string).alias("string")))
-    copies = counted.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    counted = counted.join(copies, "string")
+    return equal.union(compared).union(crowded_parts(held.where(F.col("spans") > CROWDED), length, keep_first))
+
+
+def string_ranges(segments: DataFrame, length: int, width: int = 16) -> DataFrame:
+    """``(id, doc, segment, at, n, core, digest)``: the strings of segments in ranges of up to ``width``.
+
+    A string's offset is the distance to the first smallest gram in it, and equal
+    strings have equal offsets.  Strings whose offsets are in one range all hold
+    the bytes between, their core; so only ranges with equal cores can share one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, own_id, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+                n, at = len(text) - length + 1, 0
+                for gram in np.flatnonzero(gram_hashes(text).view(np.int64) == key).tolist():
+                    while at < min(gram + 1, n):
+                        nearest = (gram - at) // width * width
+                        end = min(gram - nearest + 1, n)
+                        core = text[gram - nearest:gram - nearest - width + 1 + length]
+                        rows.append((own_id, doc, start, at, end - at, xxhash.xxh3_64_intdigest(core, nearest),
+                                     xxhash.xxh3_64_intdigest(text[at:end + length - 1])))
+                        at = end
+            if rows:
+                *places, cores, digests = map(list, zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.int64()) for c in places]
+                    + [pa.array(np.array(c, np.uint64).view(np.int64)) for c in (cores, digests)],
+                    ["id", "doc", "segment", "at", "n", "core", "digest"])
+
+    return segments.select("key", "id", "doc", "start", "text").mapInArrow(
+        run, "id long, doc long, segment long, at long, n long, core long, digest long")
+
+
+def crowded_parts(held: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """As ``repeated_parts``, for segments of which too many share a gram for one task.
+
+    Ranges whose core occurs once are dropped, and equal ones are decided as a
+    whole.  What is left are strings next to the places where near copies differ;
+    they are counted by hash.
+    """
+    start = F.col("segment") + F.col("at")
+    place = F.struct("id", "doc", start.alias("start"))
+    ranges = saved(string_ranges(held, length))
+    cores = saved(ranges.groupBy("core").agg(
+        F.count("*").alias("ranges"), F.min("digest").alias("low"), F.max("digest").alias("high"),
+        F.min(place).alias("first")).where("ranges > 1"))
+    shared = ranges.join(cores, "core")
+    equal = shared.where("low = high")
+    if keep_first:
+        equal = equal.where(~place.eqNullSafe(F.col("first")))
+    equal = equal.select("doc", start.alias("start"), (start + F.col("n") + length - 1).alias("end"))
+    mixed = saved(shared.where("low < high").select("doc", F.col("segment").alias("start"), "at", "n"))
+    strings = (mixed.join(held.select("id", "doc", "start", "text").dropDuplicates(["doc", "start"]), ["doc", "start"])
+               .withColumn("at", F.explode(F.expr("sequence(at, at + n - 1)")))
+               .select("id", "doc", (F.col("start") + F.col("at")).alias("start"),
+                       F.xxhash64(F.expr(f"substring(text, cast(at as int) + 1, {length})")).alias("string")))
+    strings = saved(strings)
+    place = F.struct("id", "doc", "start")
+    copies = saved(strings.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"))
+    found = strings.join(copies, "string")
     if keep_first:
-        counted = counted.where(~place.eqNullSafe(F.col("first")))
-    return equal.union(compared).union(counted.select("doc", "start", (F.col("start") + length).alias("end")))
+        found = found.where(~place.eqNullSafe(F.col("first")))
+    return equal.union(found.select("doc", "start", (F.col("start") + length).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True, id_col: str = "doc_id",
@@ -231,6 +287,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What stays of all ``documents`` without any string of 400 bytes that occurs twice."""
+    """What stays of all ``documents`` without any string of 400 bytes that occurs twice.
+
+    ``text`` is what is left; a character that lost some of its bytes is replaced.
+    """
     found = remove_repeats(table(spark, folder, "documents"), keep_first=False)
-    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).withColumn(
+        "text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -52,6 +52,24 @@ def test_text_that_repeats_only_itself(spark, keep_first):
     assert keep_first or got[0] == (100, 100, 1, b"")
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_near_copies_that_crowd_one_gram(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh \n") for _ in range(n))
+    passage, line = text(200), text(30)
+    texts = []
+    for i in range(80):
+        at = rng.randint(0, 199)
+        texts.append(text(rng.randint(0, 40)) + passage[:at] + str(i % 7) + passage[at + i % 2:] + text(rng.randint(0, 9)))
+    texts += [line * 9, line * 5 + "!" + line * 4, "z" * 300, passage]
+    rows = [(i, t.encode()) for i, t in enumerate(texts)]
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 80, keep_first)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
+    want = plain(rows, 80, keep_first)
+    assert [i for i in range(len(rows)) if got[i] != want[i]] == []
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(docs).count() == 0
