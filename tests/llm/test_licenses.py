@@ -26,6 +26,12 @@ def test_bounds_lose_nothing():
     assert 500 < hits < 3000
 
 
+def test_common_licences_have_their_text():
+    names = {name for name, _ in licenses.TEXTS}
+    assert names >= {"MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "GPL-3.0", "LGPL-2.1",
+                     "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "CC0-1.0"}
+
+
 def test_whole_licences_and_notices_in_longer_passages(spark):
     rng = random.Random(3)
     prose = lambda n: " ".join(rng.choice(["museum", "river", "of", "the", "stone", "and", "a"]) for _ in range(n))
