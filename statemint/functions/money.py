@@ -21,14 +21,14 @@ def try_cast(c, data_type: str) -> Column:
     return _col(c).try_cast(data_type)
 
 
-def parse_amount_cell(cell, kind=None) -> Column:
-    """Statement amount cell to money.
+def amount_cell(cell, kind=None) -> Column:
+    """Statement amount cell to money, null where it holds no amount.
 
     A 'number' cell is its decimal value rounded half up to two places.
     Text assumes two implied decimals: every ',' and '.' is removed, then
     every 'Rp', then the surrounding white space; an optional sign followed
     by ASCII digits is divided by 100.  Anything else, '' and values beyond
-    DECIMAL(18,2) give 0.
+    DECIMAL(18,2) give null.
     """
     cell = F.coalesce(_col(cell), F.lit(""))
     number = try_cast(F.round(try_cast(strip_ws(cell), _WIDE), 2), MONEY)
@@ -37,9 +37,14 @@ def parse_amount_cell(cell, kind=None) -> Column:
         digits.rlike(r"^[+-]?[0-9]+$"),
         try_cast(F.try_divide(try_cast(digits, "decimal(38,0)"), F.lit(100)), MONEY),
     )
-    value = text if kind is None else F.when(
+    return text if kind is None else F.when(
         F.coalesce(_col(kind), F.lit("text")) == "number", number).otherwise(text)
-    return F.when(cell == "", _zero()).otherwise(F.coalesce(value, _zero()))
+
+
+def parse_amount_cell(cell, kind=None) -> Column:
+    """As ``amount_cell``, with 0 where the cell holds no amount."""
+    cell = F.coalesce(_col(cell), F.lit(""))
+    return F.when(cell == "", _zero()).otherwise(F.coalesce(amount_cell(cell, kind), _zero()))
 
 
 def decimal_text(c) -> Column:

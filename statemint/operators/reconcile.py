@@ -277,3 +277,27 @@ def new_transactions_against_export(keyed: DataFrame, items: DataFrame) -> DataF
     accounts = items.select("account_id").distinct()
     rows = keyed.join(accounts, "account_id", "left_semi")
     return new_transactions(rows, ledger_key_rows(items))
+
+
+def reconcile_balances(changes: DataFrame, ledger: DataFrame, currency: str = "IDR") -> DataFrame:
+    """Per statement, the change of the bank's balance and what the ledger booked in its period.
+
+    ``changes`` holds ``path, account_id, first_date, last_date, bank_cents``.  The
+    ledger is summed up by account and day, then as a running total over the days;
+    each statement takes the difference between two of these totals, however long
+    its period is and however many statements cover the same days.
+    """
+    day = strip_ws("date")
+    booked = ledger.where((F.col("currency") == currency) & is_iso_date(day)).groupBy("account_id", day.alias("day")).agg(
+        F.sum("signed_amount_cents").alias("cents"))
+    ends = changes.select("account_id", F.explode(F.array("first_date", "last_date")).alias("day")).distinct()
+    days = booked.unionByName(ends.withColumn("cents", F.lit(0).cast("long"))).groupBy("account_id", "day").agg(
+        F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
+    total = F.sum("cents").over(Window.partitionBy("account_id").orderBy("day"))
+    totals = days.select("account_id", "day", total.alias("after"), (total - F.col("cents")).alias("before"))
+    first = totals.select("account_id", F.col("day").alias("first_date"), "before")
+    last = totals.select("account_id", F.col("day").alias("last_date"), "after")
+    found = changes.join(first, ["account_id", "first_date"]).join(last, ["account_id", "last_date"])
+    ledger_cents = F.col("after") - F.col("before")
+    return found.select("path", "account_id", "first_date", "last_date", "bank_cents", ledger_cents.alias("ledger_cents"),
+                        (F.col("bank_cents") - ledger_cents).alias("difference_cents"))

@@ -15,14 +15,14 @@ splits.  Everything after the join is row-local.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemint.functions.dates import is_iso_date, parse_statement_date
-from statemint.functions.money import MONEY, parse_amount_cell, try_cast
+from statemint.functions.money import MONEY, amount_cell, parse_amount_cell, to_cents, try_cast
 from statemint.functions.text import strip_ws
 
 # Header labels of the supported statement layout, in sheet order.
@@ -241,6 +241,28 @@ def unimportable_rows(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
                         "date_cell", "credit_cell", "debit_cell").where(F.col("reason").isNotNull())
 
 
+def records_with_balance(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Canonical transactions with their ``balance_cell`` and ``balance_kind``."""
+    with_balance = replace(layout, kinds=tuple(dict.fromkeys((*layout.kinds, "balance_cell"))))
+    return canonical_transactions(grid, with_balance, keep=("balance_cell", "balance_kind"))
+
+
+def balance_changes(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``path, first_date, last_date, bank_cents`` of every statement with a real date.
+
+    ``bank_cents`` is how the balance changed from before the first record to after
+    the last; null if one of the two has no balance.
+    """
+    rows = records_with_balance(grid, layout).select(
+        "path", "row_no", F.when(is_iso_date("date"), F.col("date")).alias("day"),
+        F.struct(amount_cell("balance_cell", "balance_kind").alias("balance"), "amount").alias("record"))
+    ends = rows.groupBy("path").agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"),
+                                    F.min_by("record", "row_no").alias("first"), F.max_by("record", "row_no").alias("last"))
+    change = F.col("last.balance") - F.col("first.balance") + F.col("first.amount")
+    return ends.where("first_date is not null").select(
+        "path", "first_date", "last_date", to_cents(change, absolute=False).alias("bank_cents"))
+
+
 def balance_breaks(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Records whose running balance differs from the previous record's
     balance plus this record's amount.
@@ -251,10 +273,7 @@ def balance_breaks(grid: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     previous balance.  The window runs per statement, so its size is
     bounded by one workbook.
     """
-    from dataclasses import replace
-    with_balance = replace(layout, kinds=tuple(dict.fromkeys((*layout.kinds, "balance_cell"))))
-    records = canonical_transactions(grid, with_balance, keep=("balance_cell", "balance_kind"))
-    rows = (records.where(F.col("balance_cell") != "")
+    rows = (records_with_balance(grid, layout).where(F.col("balance_cell") != "")
             .withColumn("balance", parse_amount_cell("balance_cell", "balance_kind")))
     w = Window.partitionBy("path").orderBy("row_no")
     prev = rows.withColumn("previous_balance", F.lag("balance").over(w))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statemint.operators import reconcile as rc
-from statemint.plans.common import canonical, checkpointed, date_ranges, open_tables, reconciled, statement_keyed
+from statemint.operators.statements import balance_changes
+from statemint.plans.common import (canonical, checkpointed, date_ranges, open_tables, reconciled, resolved_accounts,
+                                    statement_keyed)
 from statemint.sources.pages import read_ledger_transactions
-from statemint.plans.sql_text import CANONICAL_CTE, KEYED_CTE, classify, iso_date, ledger_cents, name_key, strip
+from statemint.plans.sql_text import CANONICAL_CTE, KEYED_CTE, amount_or_null, bind, classify, iso_date, ledger_cents, name_key, strip
 
 
 def filter_importable(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +99,13 @@ def missing_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return rc.missing_by_category(rc.new_transactions(statement_keyed(t), rc.ledger_key_rows(t.ledger_transactions)))
 
 
+def reconcile_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """How the balance of each statement changed, against the ledger in the same period."""
+    t = open_tables(spark, folder)
+    accounts = resolved_accounts(t).where("resolved").select("path", "account_id")
+    changes = checkpointed(balance_changes(t.statement_rows).join(accounts, "path"))
+    return rc.reconcile_balances(changes, t.ledger_transactions)
+
 
 # -- What these jobs return, stated in DuckDB SQL (compared in tests) ---------
 
@@ -191,3 +200,24 @@ booked AS (SELECT account_id, substr(day, 1, 7) AS month, count(*) AS n
            FROM (SELECT account_id, {strip('date')} AS day FROM ledger_transactions) WHERE {iso_date('day')} GROUP BY ALL)
 SELECT account_id, month, coalesce(n, 0) AS ledger_rows
 FROM (SELECT * FROM months ANTI JOIN covered USING (account_id, month)) LEFT JOIN booked USING (account_id, month)"""
+
+BALANCES_SQL = "WITH " + KEYED_CTE + f""",
+cells AS (SELECT c.path, c.row_no, c.date, c.amount, {bind('Balance (IDR)', 'g.cells', '')} AS cell,
+                 {bind('Balance (IDR)', 'g.kinds', 'text')} AS kind
+          FROM canon c JOIN hdr h ON h.path = c.path
+          JOIN (SELECT DISTINCT path, row_no, cells, kinds FROM statement_rows) g ON g.path = c.path AND g.row_no = c.row_no),
+ends AS (SELECT path, min(date) FILTER (WHERE {iso_date('date')}) AS first_date,
+                max(date) FILTER (WHERE {iso_date('date')}) AS last_date, min(row_no) AS low, max(row_no) AS high
+         FROM cells GROUP BY path),
+bank AS (SELECT DISTINCT e.path, r.account_id, first_date, last_date,
+                CAST(({amount_or_null('b.cell', 'b.kind')} - {amount_or_null('a.cell', 'a.kind')} + a.amount) * 100 AS BIGINT)
+                  AS bank_cents
+         FROM ends e JOIN res r ON r.path = e.path JOIN cells a ON a.path = e.path AND a.row_no = low
+         JOIN cells b ON b.path = e.path AND b.row_no = high
+         WHERE first_date IS NOT NULL AND r.account_id IS NOT NULL),
+booked AS (SELECT account_id, {strip('date')} AS day, signed_amount_cents AS cents FROM ledger_transactions
+           WHERE currency = 'IDR' AND {iso_date(strip('date'))}),
+sums AS (SELECT b.path, CAST(coalesce(sum(cents), 0) AS BIGINT) AS ledger_cents
+         FROM bank b LEFT JOIN booked l ON l.account_id = b.account_id AND day BETWEEN first_date AND last_date GROUP BY b.path)
+SELECT path, account_id, first_date, last_date, bank_cents, ledger_cents, bank_cents - ledger_cents AS difference_cents
+FROM bank JOIN sums USING (path)"""

@@ -59,13 +59,16 @@ _MONTHS = "[" + ", ".join(q(m) for m in MONTH_ABBREVIATIONS) + "]"
 _DMY = f"([0-9]{{1,2}}){WS}+([A-Za-z]{{3}}){WS}+([0-9]{{4}})"
 
 
-def _amount(cell: str, kind: str) -> str:
+def amount_or_null(cell: str, kind: str) -> str:
     digits = strip(f"replace(regexp_replace({cell}, '[,.]', '', 'g'), 'Rp', '')")
     number = f"TRY_CAST(round(TRY_CAST({strip(cell)} AS DECIMAL(38,18)), 2) AS DECIMAL(18,2))"
     text = (f"CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') "
             f"THEN TRY_CAST(TRY_CAST({digits} AS DECIMAL(36,0)) * 0.01 AS DECIMAL(18,2)) END")
-    return (f"CASE WHEN {cell} = '' THEN 0::DECIMAL(18,2) WHEN {kind} = 'number' THEN coalesce({number}, 0) "
-            f"ELSE coalesce({text}, 0) END::DECIMAL(18,2)")
+    return f"CASE WHEN {kind} = 'number' THEN {number} ELSE {text} END"
+
+
+def _amount(cell: str, kind: str) -> str:
+    return f"coalesce({amount_or_null(cell, kind)}, 0)::DECIMAL(18,2)"
 
 
 def _date(cell: str, kind: str) -> str:
@@ -79,7 +82,7 @@ def _date(cell: str, kind: str) -> str:
             f"ELSE {cell} END")
 
 
-def _bind(label: str, arr: str, default: str) -> str:
+def bind(label: str, arr: str, default: str) -> str:
     return f"coalesce({arr}[nullif(list_position(h.header_cells, {q(label)}), 0)], {q(default)})"
 
 
@@ -99,15 +102,15 @@ hdr AS (SELECT p.path, coalesce(h.hr, 1) AS header_row,
 
 BOUND_CTE = HEADERS_CTE + f""",
 bound AS (SELECT g.path, g.row_no, h.header_row,
-    {_bind('No', 'g.cells', '')} AS no_cell,
-    {_bind('Date', 'g.cells', '')} AS date_cell,
-    {_bind('Remarks', 'g.cells', '')} AS name_cell,
-    {_bind('Incoming Transactions (IDR)', 'g.cells', '')} AS credit_cell,
-    {_bind('Outgoing Transactions (IDR)', 'g.cells', '')} AS debit_cell,
-    {_bind('Balance (IDR)', 'g.cells', '')} AS balance_cell,
-    {_bind('Date', 'g.kinds', 'text')} AS date_kind,
-    {_bind('Incoming Transactions (IDR)', 'g.kinds', 'text')} AS credit_kind,
-    {_bind('Outgoing Transactions (IDR)', 'g.kinds', 'text')} AS debit_kind
+    {bind('No', 'g.cells', '')} AS no_cell,
+    {bind('Date', 'g.cells', '')} AS date_cell,
+    {bind('Remarks', 'g.cells', '')} AS name_cell,
+    {bind('Incoming Transactions (IDR)', 'g.cells', '')} AS credit_cell,
+    {bind('Outgoing Transactions (IDR)', 'g.cells', '')} AS debit_cell,
+    {bind('Balance (IDR)', 'g.cells', '')} AS balance_cell,
+    {bind('Date', 'g.kinds', 'text')} AS date_kind,
+    {bind('Incoming Transactions (IDR)', 'g.kinds', 'text')} AS credit_kind,
+    {bind('Outgoing Transactions (IDR)', 'g.kinds', 'text')} AS debit_kind
   FROM statement_rows g JOIN hdr h ON h.path = g.path WHERE g.row_no > h.header_row)"""
 
 CANONICAL_CTE = BOUND_CTE + f""",

@@ -94,3 +94,17 @@ def test_import_batch_overlap(spark):
     got = {r.import_id: (r.rows, r.in_ledger, r.in_other_batches, r.other_batch)
            for r in import_batch_overlap(rows, lg).collect()}
     assert got == {"b1": (3, 1, 1, "b2"), "b3": (1, 0, 0, None)}
+
+
+def test_balances_against_the_ledger(spark):
+    # made-up statements: agreeing, overlapping with a gap, without a balance, and outside the ledger's days
+    changes = spark.createDataFrame([
+        ("/a", "x", "2025-01-01", "2025-01-31", 700), ("/b", "x", "2025-01-31", "2025-02-28", 0),
+        ("/c", "x", "2025-01-02", "2025-01-02", None), ("/d", "y", "2020-01-01", "9999-12-31", -5)],
+        "path string, account_id string, first_date string, last_date string, bank_cents long")
+    ledger = spark.createDataFrame([
+        ("x", "2025-01-01", 1000, "IDR"), ("x", " 2025-01-31 ", -300, "IDR"), ("x", "2025-02-03", None, "IDR"),
+        ("x", "2024-12-31", 9, "IDR"), ("x", "2025-03-01", 9, "IDR"), ("x", "2025-01-05", 9, "USD"), ("x", "2025-01-99", 9, "IDR")],
+        "account_id string, date string, signed_amount_cents long, currency string")
+    found = {r.path: (r.bank_cents, r.ledger_cents, r.difference_cents) for r in rc.reconcile_balances(changes, ledger).collect()}
+    assert found == {"/a": (700, 700, 0), "/b": (0, -300, 300), "/c": (None, 0, None), "/d": (-5, 0, -5)}
