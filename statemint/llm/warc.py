@@ -24,8 +24,9 @@ from statemint.session import work_dir
 
 END = "\r\n\r\n"
 LEAST_REVISIT = 100  # payload bytes from which a repeated payload is stored once
+PIECE = 1 << 14  # compressed bytes read at a time, so that a short member costs little
 
-RECORDS = ("file string, at long, length long, problem string, record_type string, record_id string, uri string, "
+RECORDS = ("file string, at long, length long, inner long, problem string, record_type string, record_id string, uri string, "
            "refers_to string, payload_digest string, payload_bytes long, payload binary")
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = re.compile(rb"\x1f\x8b\x08")
@@ -98,33 +99,55 @@ def _record(data: bytes, at: int) -> tuple[int, dict] | str:
                      "payload": payload}
 
 
-def _member(data: bytes, at: int) -> tuple[int, dict] | str:
-    """As ``_record``, of a record compressed as a member of its own."""
-    unzip = zlib.decompressobj(31)
-    try:
-        plain = unzip.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return "damaged member"
-    if not unzip.eof:
-        return "cut member"
-    found = _record(plain, 0)
-    return found if isinstance(found, str) else (len(data) - len(unzip.unused_data), found[1])
-
-
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every record that reads well, and every gap with its first problem, in file order."""
+def _member(data: bytes, at: int) -> tuple[int, bytes] | str:
+    """The end and the plain content of the compressed member at ``at``, or what is wrong with it."""
+    unzip, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    while not unzip.eof:
+        if at >= len(data):
+            return "cut member"
+        try:
+            parts.append(unzip.decompress(view[at:at + PIECE]))
+        except zlib.error:
+            return "damaged member"
+        at = min(at + PIECE, len(data))
+    return at - len(unzip.unused_data), b"".join(parts)
+
+
+def _rows(data: bytes, at: int, members: bool) -> tuple[int, list[dict]] | str:
+    """The end and the rows of what begins at ``at``: a record, or a compressed member of any number of them."""
+    if not members or not _MEMBER.match(data, at):
+        found = _record(data, at)
+        return found if isinstance(found, str) else (found[0], [found[1]])
+    found = _member(data, at)
+    if isinstance(found, str):
+        return found
+    rows = [{**row, "inner": row["at"]} for row in salvage(found[1], members=False)]
+    if all(row.get("problem") for row in rows):
+        return rows[0]["problem"] if rows else "empty member"
+    return found[0], rows
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[dict]:
+    """Every record that reads well, and every gap with its first problem, in file order.
+
+    Rows from a compressed member all have its place and length; ``inner`` is
+    their own place in what it holds.  A member without any good record is a gap.
+    """
+    start = _START if members else _VERSION
     at, gap, problem = 0, 0, None
     while at < len(data):
-        found = (_member if _MEMBER.match(data, at) else _record)(data, at)
+        found = _rows(data, at, members)
         if isinstance(found, str):
             problem = problem or found
-            following = _START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if problem:
             yield {"at": gap, "length": at - gap, "problem": problem}
-        yield {"at": at, "length": found[0] - at, **found[1]}
-        at = gap = found[0]
+        end, rows = found
+        for row in rows:
+            yield {**row, "at": at, "length": end - at}
+        at = gap = end
         problem = None
     if problem:
         yield {"at": gap, "length": len(data) - gap, "problem": problem}
@@ -147,7 +170,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 rows, held = [], 0
                 for row in salvage(content.as_py()):
                     rows.append({"file": file.as_py(), **{k: row.get(k) for k in names[1:]}})
-                    held += row["length"] if payloads else 200
+                    held += len(row.get("payload") or b"") + 200 if payloads else 200
                     if held > 1 << 24:
                         yield pa.RecordBatch.from_pylist(rows, arrow)
                         rows, held = [], 0

@@ -65,6 +65,25 @@ def test_salvage_of_compressed_members():
     assert list(warc.salvage(b"")) == []
 
 
+def test_all_records_of_a_member():
+    # Three members, made up for this test: ten records, the third damaged before compression; none; one.
+    ten = [record(i, b"%d" % i * 20) for i in range(10)]
+    ten[2] = ten[2].replace(b"222", b"2x2", 1)
+    members = [gzip.compress(b"".join(ten)), gzip.compress(b""), gzip.compress(record(10, b""))]
+    found = list(warc.salvage(b"".join(members)))
+    assert [r["record_id"] for r in found if not r.get("problem")] == [f"<urn:page:{i}>" for i in range(11) if i != 2]
+    places = [sum(map(len, ten[:i])) for i in range(10)]
+    assert [(r["at"], r["length"], r["inner"]) for r in found[:10]] == [(0, len(members[0]), p) for p in places]
+    assert [(r["problem"], r.get("inner")) for r in found if r.get("problem")] == [("wrong digest", places[2]), ("empty member", None)]
+
+
+def test_long_and_many_members():
+    long = gzip.compress(record(0, random.Random(0).randbytes(3 * warc.PIECE)))
+    assert [r["record_id"] for r in warc.salvage(long + long)] == ["<urn:page:0>"] * 2
+    # With time in proportion to their number, this takes well under a second.
+    assert sum(1 for r in warc.salvage(gzip.compress(record(1, b"x" * 500)) * 20_000) if r["record_id"]) == 20_000
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(pages, f"{tmp_path}/none")
