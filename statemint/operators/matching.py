@@ -24,29 +24,40 @@ def match_transfers(ledger: DataFrame, days: int = 3, materialize=lambda df: df)
     """Outflows and inflows of equal amount and currency in two accounts, at most
     ``days`` apart, that have no other candidate on either side.
 
-    Rows are counted per amount, day and account first, and candidates are sums
-    of such counts: all within reach, less those of the own account.  So an
-    amount that is very common costs no more than a rare one.
+    Candidates are counted, not listed: all within reach, less those of the own
+    account.  If one is left, the same difference between sums of days tells its
+    day, so both rows of a pair name the same two days.  Rows are shuffled once, by
+    amount and span of days; those near the end of a span go to the next one too.
     """
     s = F.col("signed_amount_cents")
-    rows = ledger.select("id", "account_id", strip_ws("date").alias("date"), "currency", s.alias("signed"),
-                         F.abs(s).alias("cents")).where(is_iso_date(F.col("date")) & (s != 0) & F.col("currency").isNotNull())
-    key = ["currency", "cents", "day"]
-    out, entry = F.col("signed") < 0, F.struct("id", "date")
-    counts = materialize(rows.withColumn("day", F.to_date("date")).groupBy(*key, "account_id").agg(
-        F.count_if(out).alias("n_out"), F.count_if(~out).alias("n_in"),
-        F.min(F.when(out, entry)).alias("out"), F.min(F.when(~out, entry)).alias("in")))
-    near = counts.withColumn("day", within_days("day", days)).groupBy(*key, "account_id").agg(
-        F.sum("n_out").alias("own_out"), F.sum("n_in").alias("own_in"))
-    near = materialize(near)
-    everywhere = near.groupBy(*key).agg(F.sum("own_out").alias("all_out"), F.sum("own_in").alias("all_in"))
-    seen = materialize(counts.where("n_out = 1 or n_in = 1").join(near, [*key, "account_id"]).join(everywhere, key))
-    outs = seen.where("n_out = 1 and all_in - own_in = 1").select(
-        "currency", "cents", within_days("day", days).alias("day"), F.col("account_id").alias("out_account_id"), "out")
-    ins = seen.where("n_in = 1 and all_out - own_out = 1").select(*key, F.col("account_id").alias("in_account_id"), "in")
-    return outs.join(ins, key).where("out_account_id <> in_account_id").select(
-        F.col("out.id").alias("out_id"), F.col("in.id").alias("in_id"), "out_account_id", "in_account_id",
-        F.col("out.date").alias("out_date"), F.col("in.date").alias("in_date"), "cents", "currency")
+    out, span = F.col("signed") < 0, 16 * (days + 1)
+    rows = ledger.select("id", "account_id", strip_ws("date").alias("date"), "currency", s.alias("signed")).where(
+        is_iso_date(F.col("date")) & (s != 0) & F.col("currency").isNotNull())
+    rows = rows.select("id", "account_id", "currency", F.abs("signed").alias("cents"), out.alias("out"),
+                       F.unix_date(F.to_date("date")).alias("day"))
+    in_span = lambda day: F.floor(day / span).cast("int")
+    key = ["currency", "cents", "span"]
+    spread = rows.withColumn("span", F.explode(F.sequence(in_span(F.col("day") - days), in_span(F.col("day") + days)))) \
+        .repartition(*key)
+    n_out, n_in = F.count_if("out"), F.count_if(~F.col("out"))
+    daily = spread.groupBy(*key, "day", "account_id").agg(
+        n_out.alias("n_out"), n_in.alias("n_in"), F.min(F.when(F.col("out"), F.col("id"))).alias("out_id"),
+        F.min(F.when(~F.col("out"), F.col("id"))).alias("in_id"))
+    near = lambda *by: Window.partitionBy(*by).orderBy("day").rangeBetween(-days, days)
+    others = lambda value: F.sum(value).over(near(*key)) - F.sum(value).over(near(*key, "account_id"))
+    seen = materialize(daily.select(
+        "*", others(F.col("n_out")).alias("outs"), others(F.col("n_in")).alias("ins"),
+        others(F.col("n_out") * F.col("day")).alias("from_day"), others(F.col("n_in") * F.col("day")).alias("to_day"),
+    ).where((in_span(F.col("day")) == F.col("span")) & F.expr("(n_out = 1 and ins = 1) or (n_in = 1 and outs = 1)")))
+    date = lambda day: F.date_from_unix_date(F.col(day).cast("int")).cast("string")
+    single = ["currency", "cents", "from_day", "to_day"]
+    outs = seen.where("n_out = 1 and ins = 1").select(
+        "currency", "cents", F.col("day").cast("long").alias("from_day"), "to_day", F.col("account_id").alias("out_account_id"), "out_id")
+    ins = seen.where("n_in = 1 and outs = 1").select(
+        "currency", "cents", "from_day", F.col("day").cast("long").alias("to_day"), F.col("account_id").alias("in_account_id"), "in_id")
+    return outs.join(ins, single).where("out_account_id <> in_account_id").select(
+        "out_id", "in_id", "out_account_id", "in_account_id", date("from_day").alias("out_date"), date("to_day").alias("in_date"),
+        "cents", "currency")
 
 
 def probable_duplicates(new_rows: DataFrame, unbacked: DataFrame, days: int = 3) -> DataFrame:

@@ -53,6 +53,21 @@ def test_common_amount_is_not_compared_pair_by_pair(spark):
     assert matching.match_transfers(ids).count() == 0
 
 
+def test_transfers_shuffle_each_row_about_once(spark):
+    """Made-up ledger; two rows of each amount, on all days of three years."""
+    ids = spark.range(40_000).selectExpr(
+        "cast(id as string) id", "concat('A', id % 2) account_id", "cast(date_add(date'2023-01-01', cast(id div 2 % 1000 as int)) as string) date",
+        "'x' name", "if(id % 2 = 0, -1, 1) * (id div 2 + 1) signed_amount_cents", "'IDR' currency")
+    kept = []
+
+    def keep(df):
+        kept.append(df.localCheckpoint())
+        return kept[-1]
+
+    assert matching.match_transfers(ids, materialize=keep).count() == 20_000
+    assert sum(df.count() for df in kept) <= 40_000
+
+
 def test_probable_duplicates_by_days(spark):
     new = spark.createDataFrame([("/s", 2, "A", 500, "2025-01-31", "Shop"), ("/s", 4, "A", 500, "31/01/2025", "Shop")],
                                 "path string, row_no int, account_id string, cents long, date string, name string")
