@@ -15,9 +15,8 @@ from statemint.operators import categorize as cz
 from statemint.operators import corrections as co
 from statemint.operators import files as fl
 from statemint.operators import matching as mt
-from statemint.operators import reconcile as rc
 from statemint.operators import statements as st
-from statemint.plans.common import canonical, checkpointed, listed_statements, open_tables, resolved_accounts, statement_keyed
+from statemint.plans.common import checkpointed, listed_statements, open_tables, statement_keyed
 from statemint.plans.convert import CONVERTED_COLUMNS, record_conversion
 from statemint.plans.ledger import EXPORT_COMPLETENESS_SQL, EXPORT_ITEMS_SQL
 from statemint.plans.reconcile import LEDGER_WITHOUT_STATEMENT_SQL, NEW_ROWS_SQL
@@ -134,10 +133,8 @@ def recurring_payments(spark: SparkSession, folder: str, months: int = 3) -> Dat
 def probable_duplicates(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
     """New statement rows that the ledger probably holds under another name or date."""
     t = open_tables(spark, folder)
-    keyed = checkpointed(statement_keyed(t))
-    ranges = rc.statement_date_range(canonical(t), resolved_accounts(t))
-    new = rc.new_transactions(keyed, rc.ledger_key_rows(t.ledger_transactions))
-    return mt.probable_duplicates(new, rc.ledger_without_statement(t.ledger_transactions, ranges, keyed), days)
+    new, unbacked = mt.unmatched_in_reach(checkpointed(statement_keyed(t)), t.ledger_transactions, days, checkpointed)
+    return mt.probable_duplicates(new, unbacked, days)
 
 
 # -- What these jobs return, stated in DuckDB SQL (compared in tests) ---------

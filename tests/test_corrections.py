@@ -78,6 +78,22 @@ def test_probable_duplicates_by_days(spark):
     assert sorted((r.row_no, r.id, r.days_apart) for r in found) == [(2, "before", 3), (2, "same", 0), (2, "three", 3)]
 
 
+def test_unmatched_rows_in_reach(spark):
+    """Made-up rows; only those with a counterpart are kept for the join."""
+    keyed = spark.createDataFrame(
+        [("/s", 2, "A", 500, "2025-01-31", "Shop"), ("/s", 4, "A", 500, "2025-01-29", "Cafe"), ("/s", 6, "A", 700, "2025-01-31", "Shop"),
+         ("/s", 8, "A", 900, "2025-02-28", "Shop"), ("/s", 10, "A", 900, "31/01/2025", "Shop")],
+        "path string, row_no int, account_id string, cents long, date string, name string")
+    ledger = [booked("hand", "A", "2025-02-03", -500), booked("held", "A", "2025-01-29", 500, " cafe"), booked("far", "A", "2025-02-04", 700),
+              booked("early", "A", " 2025-02-28", 900, "Rent"), booked("other", "B", "2025-01-31", 500)]
+    kept = []
+    new, unbacked = matching.unmatched_in_reach(keyed, spark.createDataFrame(ledger, SCHEMAS["ledger_transactions"]),
+                                                materialize=lambda df: kept.append(df) or df)
+    assert [(r.row_no, r.date) for r in new.collect()] == [(2, "2025-01-31")]
+    assert [(r.id, r.date) for r in unbacked.collect()] == [("hand", "2025-02-03")]
+    assert kept[-1].count() == 2
+
+
 def test_reverted_import_leaves_older_entry(spark, tmp_path, store):
     ledger = [booked("old", "A", "2025-01-01", -500, "Lunch", at=datetime(2025, 1, 1)), booked("new", "A", "2025-01-01", -500, "lunch"),
               booked("other", "A", "2025-01-02", -500, "lunch")]
