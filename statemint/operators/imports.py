@@ -11,6 +11,7 @@ from statemint.functions.money import to_cents
 from statemint.functions.text import name_key
 
 BATCH_COLUMNS = ["import_id", "account_id", "path", "row_no", "date", "amount", "name", "valid", "published"]
+ID_PREFIX = "stm-"
 
 
 def batch_id(account_id: Column, fingerprint: Column) -> Column:
@@ -43,7 +44,7 @@ def statement_row_id(account_id, path, row_no, date, cents, name_key) -> Column:
     """Ledger id of a published statement row, derived only from account,
     path, row and key; the prefix keeps it apart from service-made ids."""
     text = F.concat_ws("|", account_id, path, row_no.cast("string"), date, cents.cast("string"), name_key)
-    return F.concat(F.lit("stm-"), F.substring(F.sha2(text, 256), 1, 32))
+    return F.concat(F.lit(ID_PREFIX), F.substring(F.sha2(text, 256), 1, 32))
 
 
 def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "IDR", keep=()) -> DataFrame:
@@ -62,16 +63,17 @@ def ledger_rows(valid_rows: DataFrame, published_at: Column, currency: str = "ID
         F.lit(currency).alias("currency"), published_at.alias("created_at"), *keep)
 
 
-def unpublished(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def unpublished(rows: DataFrame, ledger: DataFrame, materialize=lambda df: df) -> DataFrame:
     """Rows whose id the ledger does not hold yet (task retries and reruns
     publish nothing twice).
 
     A derived id embeds the row's account and date, so a ledger row with
-    the same id has the same account and date.  Only that slice of the
-    ledger is compared: the distinct (account, date) pairs of the new rows
-    are small enough for AQE to broadcast, which filters the ledger on the
-    map side instead of shuffling every ledger id.
+    the same id has the same account and date.  Only published rows between
+    the first and last new date of their account are compared.  These bounds
+    are one row per account; ``materialize`` keeps them, so that Spark knows
+    their size and filters the ledger before it is shuffled.
     """
-    slots = rows.select("account_id", "date").distinct()
-    present = ledger.join(slots, ["account_id", "date"], "left_semi").select("id")
+    ranges = materialize(rows.groupBy("account_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last")))
+    present = (ledger.where(F.col("id").startswith(ID_PREFIX)).select("id", "account_id", "date").join(ranges, "account_id")
+               .where(F.col("date").between(F.col("_first"), F.col("_last"))).select("id"))
     return rows.join(present, "id", "left_anti")

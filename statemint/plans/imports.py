@@ -25,7 +25,7 @@ from statemint.operators import imports as im
 from statemint.operators import ledger as lg
 from statemint.operators import reconcile as rc
 from statemint.operators import statements as st
-from statemint.plans.common import listed_statements, open_tables, reconciled
+from statemint.plans.common import checkpointed, listed_statements, open_tables, reconciled
 from statemint.plans.convert import run_conversion
 from statemint.sources.csv_files import IMPORT_HEADER, import_records, write_text_files
 from statemint.sources.store import Commit, Store, now_literal, run_stamp
@@ -100,15 +100,16 @@ def find_new_rows(sources: DataFrame, resolved: DataFrame, ledger: DataFrame, st
 
     The keyed rows are materialized first, and the ledger keys are limited to
     each account's date range among them: every key that can match lies inside
-    it, and the small per-account bounds filter the ledger before its keys are
-    shuffled.  Both joins read plain rows on their large side, so that Spark can
+    it, and the small per-account bounds, written first so that Spark knows their
+    size, filter the ledger before its keys are shuffled.  Both joins read plain rows on their large side, so that Spark can
     split a key that many rows share.
     """
     rows = sources.join(resolved.where(F.col("resolved")).select("path", "account_id", *(
         [first_col] if first_col != "path" and first_col in resolved.columns else [])), "path")
     rows = rows.where(rc.importable(F.col("date"), F.col("amount"))).withColumn("date", strip_ws("date"))
     keyed = store.stage(run_id, "keyed_sources", rc.with_statement_key(rows))
-    ranges = keyed.groupBy("account_id").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
+    ranges = store.stage(run_id, "ranges", keyed.groupBy("account_id").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date")))
     new = store.stage(run_id, "not_in_ledger", keyed.join(rc.ledger_key_rows(ledger, ranges), rc.KEY, "left_anti"))
     firsts = store.stage(run_id, "first_statements", rc.first_paths(new, first_col))
     return new.join(firsts, rc.KEY).where(F.col(first_col) == F.col("_first")).drop("_first")
@@ -130,7 +131,8 @@ def publish_new_rows(commit: Commit, new: DataFrame, ledger: DataFrame, publish:
         rows = cz.apply_categories(rows, categories)
     if not publish:
         return batches, rows.limit(0)
-    published = store.stage(run_id, "published", im.unpublished(rows, ledger))
+    published = store.stage(run_id, "published", im.unpublished(
+        rows, ledger, lambda ranges: store.stage(run_id, "published_ranges", ranges)))
     commit.append_ledger(published.select(*ledger.columns))
     return batches, published
 
@@ -215,7 +217,7 @@ def publish_import(spark: SparkSession, folder: str, store: Store | None = None)
         batches = new_batches(t, store)
         ledger = store.ledger(t.ledger_transactions)
         commit.add_import_rows(batches.withColumn("published", F.lit(True)).select(*im.BATCH_COLUMNS))
-        commit.append_ledger(im.unpublished(im.ledger_rows(batches.where("valid"), now_literal()), ledger))
+        commit.append_ledger(im.unpublished(im.ledger_rows(batches.where("valid"), now_literal()), ledger, checkpointed))
     return store.ledger(t.ledger_transactions)
 
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from statemint.operators import imports as im
 from statemint.operators import ledger as lg
 from statemint.streaming import cashflow, ingest
 
@@ -41,3 +42,14 @@ def test_ingest_converts_each_file_once(spark, data_dir, store):
     rerun = ingest.ingest_new_statements(spark, folder, arrivals + "/*", store)
     assert rerun.count() == n
     assert rerun.groupBy("path", "row_no").count().where("count > 1").count() == 0
+
+
+def test_published_rows_are_found_by_one_row_an_account(spark):
+    """Made-up rows; the ledger holds one of them and an entry of its own."""
+    rows = spark.createDataFrame([(f"stm-{i}", f"A{i % 2}", f"2025-01-{i + 10}") for i in range(10)],
+                                 "id string, account_id string, date string")
+    ledger = spark.createDataFrame([("stm-4", "A0", "2025-01-14"), ("own", "A0", "2025-01-12")], rows.schema)
+    kept = []
+    left = im.unpublished(rows, ledger, lambda df: kept.append(df) or df)
+    assert sorted(r.id for r in left.collect()) == [f"stm-{i}" for i in range(10) if i != 4]
+    assert [df.count() for df in kept] == [2]
